@@ -53,3 +53,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(
         st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()
     )
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder (False for a file or a missing path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
