@@ -98,3 +98,60 @@ def genre_bitmask(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("genre_mask").bitwiseXOR(ref).alias("differing"),
         F.bitwise_not(F.col("genre_mask")).bitwiseAND(F.lit(GENRE_BITS)).alias("missing"),
     )
+
+
+# --------------------------------------------------------- reference SQL (DuckDB)
+
+_RELEASE = """
+CASE WHEN regexp_full_match(release_date, '[0-9]{2}-[A-Za-z]{3}-[0-9]{4}')
+     THEN try_strptime(substr(release_date, 1, 3) || upper(substr(release_date, 4, 1))
+                       || lower(substr(release_date, 5, 2)) || substr(release_date, 7), '%d-%b-%Y') END
+"""
+
+PARSE_RELEASE_DATES_SQL = f"""
+SELECT id_movie, release_date, {_RELEASE} AS release_at, ({_RELEASE}) IS NOT NULL AS is_valid FROM movies
+"""
+
+SHIFT_RELEASE_DATES_SQL = f"""
+WITH d AS (SELECT id_movie, CAST({_RELEASE} AS DATE) AS d FROM movies)
+SELECT id_movie, CAST(d AS TIMESTAMP) AS release_at,
+       CAST(d + INTERVAL 1 MONTH AS TIMESTAMP) AS plus_1_month,
+       CAST(d - INTERVAL 10 YEAR AS TIMESTAMP) AS minus_10_years,
+       CAST(d + INTERVAL 90 DAY AS TIMESTAMP) AS plus_90_days,
+       CAST(make_date(year(d), 2, 1) + (day(d) - 1) * INTERVAL 1 DAY AS TIMESTAMP) AS month_set_2
+FROM d
+"""
+
+FOLD_TITLE_ACCENTS_SQL = f"""
+SELECT id_movie, translate(replace(replace(title, 'Æ', 'AE'), 'æ', 'ae'), '{T.FOLD_FROM}', '{T.FOLD_TO}') AS title_folded
+FROM movies
+"""
+
+BUILD_COMPOSITE_KEYS_SQL = """
+SELECT id_movie, left(title, 12) AS title_head, right(title, 6) AS title_tail,
+       CASE WHEN length(CAST(id_movie AS VARCHAR)) >= 12 THEN CAST(id_movie AS VARCHAR)
+            ELSE lpad(CAST(id_movie AS VARCHAR), 12, ' ') END AS id_padded,
+       coalesce(CAST(id_movie AS VARCHAR), 'null') || '|' || coalesce(release_date, 'null') || '|'
+         || coalesce(imdb_url, 'null') AS key_text
+FROM movies
+"""
+
+ESCAPE_TITLES_FOR_XML_SQL = """
+SELECT id_movie,
+       CASE WHEN starts_with(title, '<![CDATA[') AND ends_with(title, ']]>') THEN title
+            ELSE replace(replace(replace(replace(replace(title, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+                         '''', '&apos;'), '"', '&quot;') END AS title_xml,
+       '"' || title || '"' AS title_quoted,
+       regexp_replace(imdb_url, '[^\\p{L}\\p{Nd}_\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200A}\\x{2028}\\x{2029}\\x{205F}\\x{3000}]', '\\\\\\0', 'g') AS url_escaped
+FROM movies
+"""
+
+_MASK = " | ".join(f"(CASE WHEN {g} <> 0 THEN {1 << i} ELSE 0 END)" for i, g in enumerate(tables.GENRES))
+
+GENRE_BITMASK_SQL = f"""
+WITH m AS (SELECT id_movie, CAST({_MASK} AS INTEGER) AS genre_mask FROM movies),
+r AS (SELECT max(genre_mask) AS ref FROM m WHERE id_movie = {BLOCKBUSTER})
+SELECT id_movie, genre_mask, genre_mask & (SELECT ref FROM r) AS shared,
+       xor(genre_mask, (SELECT ref FROM r)) AS differing, (~genre_mask) & {GENRE_BITS} AS missing
+FROM m
+"""

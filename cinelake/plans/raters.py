@@ -130,3 +130,86 @@ def merge_raters_job(raters_root: str, delivery: DataFrame, spark: SparkSession,
         "upsert": merge.merge_upsert,
     }[kind](current, delivery, RATER_KEY)
     return versioned.write_version(merged, raters_root)
+
+
+# --------------------------------------------------------- reference SQL (DuckDB)
+
+_TRIM = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+CLEAN_RATER_FIELDS_SQL = f"""
+SELECT id_user, age, upper({_TRIM.format(c='gender')}) AS gender,
+       lower({_TRIM.format(c='occupation')}) AS occupation, {_TRIM.format(c='zip_code')} AS zip_code
+FROM raters
+"""
+
+TEXT_QUALITY_FLAGS_SQL = """
+SELECT id_user,
+       age IS NULL AS age_missing,
+       coalesce(regexp_full_match(occupation, '\\p{L}*'), false) AS occupation_alpha,
+       CASE WHEN coalesce(regexp_full_match(zip_code, '[0-9]+'), false) THEN 1 ELSE 0 END AS zip_digits,
+       CAST(coalesce(length(zip_code), -1) AS INTEGER) AS zip_length,
+       CAST(coalesce(instr(occupation, ' ') - 1, -1) AS INTEGER) AS space_index,
+       CAST(coalesce((length(lower(occupation)) - length(replace(lower(occupation), 'er', ''))) // 2, 0) AS INTEGER) AS er_count,
+       coalesce(array_to_string(list_sort(string_split(gender, '')), '') = gender, false) AS gender_sorted
+FROM raters
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'not_null' AS rule, 'id_user' AS column_name, count(*) FILTER (WHERE id_user IS NULL) AS violations FROM raters
+UNION ALL SELECT 'not_null', 'age', count(*) FILTER (WHERE age IS NULL) FROM raters
+UNION ALL SELECT 'not_null', 'gender', count(*) FILTER (WHERE gender IS NULL) FROM raters
+UNION ALL SELECT 'not_null', 'occupation', count(*) FILTER (WHERE occupation IS NULL) FROM raters
+UNION ALL SELECT 'not_null', 'zip_code', count(*) FILTER (WHERE zip_code IS NULL) FROM raters
+UNION ALL SELECT 'primary_key', 'id_user', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM raters WHERE id_user IS NOT NULL GROUP BY id_user HAVING count(*) > 1)
+UNION ALL SELECT 'max_length', 'gender', count(*) FILTER (WHERE length(gender) > 1) FROM raters
+UNION ALL SELECT 'max_length', 'occupation', count(*) FILTER (WHERE length(occupation) > 13) FROM raters
+UNION ALL SELECT 'max_length', 'zip_code', count(*) FILTER (WHERE length(zip_code) > 5) FROM raters
+"""
+
+DISTINCT_CSV_VALUES_SQL = "SELECT DISTINCT occupation, gender FROM raters"
+
+INSERT_SELECTED_COLUMNS_SQL = """
+SELECT id_user, CAST(NULL AS INTEGER) AS age, CAST(NULL AS VARCHAR) AS gender, occupation,
+       CAST(NULL AS VARCHAR) AS zip_code
+FROM raters
+"""
+
+_DELIVERY_CTE = """
+l AS (SELECT regexp_replace(line, '\\r$', '') AS t FROM raw_lines WHERE starts_with(file, 'users_')),
+p AS (SELECT string_split(t, '|') AS f FROM l WHERE t <> ''),
+s AS (SELECT DISTINCT CASE WHEN f[1] = '' THEN NULL ELSE TRY_CAST(f[1] AS BIGINT) END AS id_user,
+             TRY_CAST(f[2] AS INTEGER) AS age, f[3] AS gender, f[4] AS occupation, f[5] AS zip_code
+      FROM p
+      WHERE len(f) >= 5
+        AND (f[1] = '' OR (regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL))
+        AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL)
+"""
+
+MERGE_INSERT_RATERS_SQL = "WITH " + _DELIVERY_CTE + """
+SELECT id_user, age, gender, occupation, zip_code FROM raters
+UNION ALL
+SELECT s.* FROM s
+WHERE s.id_user IS NULL OR NOT EXISTS (SELECT 1 FROM raters t WHERE t.id_user = s.id_user)
+"""
+
+MERGE_UPDATE_RATERS_SQL = "WITH " + _DELIVERY_CTE + """
+SELECT t.id_user,
+       CASE WHEN s.id_user IS NOT NULL THEN s.age ELSE t.age END AS age,
+       CASE WHEN s.id_user IS NOT NULL THEN s.gender ELSE t.gender END AS gender,
+       CASE WHEN s.id_user IS NOT NULL THEN s.occupation ELSE t.occupation END AS occupation,
+       CASE WHEN s.id_user IS NOT NULL THEN s.zip_code ELSE t.zip_code END AS zip_code
+FROM raters t LEFT JOIN s ON s.id_user = t.id_user
+"""
+
+MERGE_UPSERT_RATERS_SQL = "WITH " + _DELIVERY_CTE + """
+SELECT t.id_user,
+       CASE WHEN s.id_user IS NOT NULL THEN s.age ELSE t.age END AS age,
+       CASE WHEN s.id_user IS NOT NULL THEN s.gender ELSE t.gender END AS gender,
+       CASE WHEN s.id_user IS NOT NULL THEN s.occupation ELSE t.occupation END AS occupation,
+       CASE WHEN s.id_user IS NOT NULL THEN s.zip_code ELSE t.zip_code END AS zip_code
+FROM raters t LEFT JOIN s ON s.id_user = t.id_user
+UNION ALL
+SELECT s.* FROM s
+WHERE s.id_user IS NULL OR NOT EXISTS (SELECT 1 FROM raters t WHERE t.id_user = s.id_user)
+"""

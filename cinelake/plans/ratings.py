@@ -25,7 +25,9 @@ RATINGS_SCHEMA = StructType(
         StructField("time_stamp", LongType()),
     ]
 )
-VALID_RATING = F.col("rating").between(1, 5)
+def valid_rating():
+    """Ratings on the 1-5 star scale."""
+    return F.col("rating").between(1, 5)
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_ratings(spark, data_dir).where(VALID_RATING)
+    return latest_ratings(spark, data_dir).where(valid_rating())
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +162,7 @@ def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("id_user").alias("n_raters"),
-        F.avg(F.when(VALID_RATING, F.col("rating"))).alias("mean_rating"),
+        F.avg(F.when(valid_rating(), F.col("rating"))).alias("mean_rating"),
     )
 
 
@@ -198,7 +200,7 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_c").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
         F.sum(F.when(F.col("rating").isNull(), c).otherwise(0)).alias("_null_rating"),
-        F.sum(F.when(~VALID_RATING, c).otherwise(0)).alias("_bad"),
+        F.sum(F.when(~valid_rating(), c).otherwise(0)).alias("_bad"),
         F.sum(F.when(F.col("time_stamp") <= 0, c).otherwise(0)).alias("_zero"),
     )
     return pairs_.agg(
@@ -307,7 +309,7 @@ def filtered_ratings(ratings: DataFrame, since: int = FILTER_FROM) -> DataFrame:
     """Valid ratings from ``since`` on, columns mapped by position to the ratings schema."""
     return relational.insert_filtered(
         ratings.select(*ratings.columns[:4]),
-        VALID_RATING & (F.col("time_stamp") >= since),
+        valid_rating() & (F.col("time_stamp") >= since),
         RATING_COLUMNS,
     )
 
@@ -363,3 +365,154 @@ def rating_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
         D.instant_of_date(F.trunc(d, "month"), sod).alias("month_first"),
         D.instant_of_date(F.last_day(d), sod).alias("month_last"),
     )
+
+
+# --------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over tables registered
+# under their own names; the test suite compares each job with its statement.
+
+_LATEST_CTE = """
+latest AS (
+  SELECT id_user, id_movie, rating, time_stamp FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id_user, id_movie ORDER BY time_stamp DESC, rating DESC NULLS LAST) AS rn
+    FROM ratings WHERE id_user IS NOT NULL AND id_movie IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+LATEST_RATINGS_SQL = "WITH " + _LATEST_CTE + "SELECT * FROM latest"
+
+PAIR_MOVIES_WITHIN_USER_SQL = """
+SELECT a.id_user, a.id_movie AS item1, b.id_movie AS item2
+FROM ratings a JOIN ratings b ON a.id_user = b.id_user AND a.id_movie <> b.id_movie
+"""
+
+MOVIE_COOCCURRENCE_SQL = """
+SELECT a.id_movie AS item1, b.id_movie AS item2, count(*) AS n
+FROM ratings a JOIN ratings b ON a.id_user = b.id_user AND a.id_movie <> b.id_movie
+GROUP BY 1, 2
+"""
+
+TOP_COOCCURRING_MOVIES_SQL = """
+WITH d AS (SELECT DISTINCT id_user, id_movie FROM ratings
+           WHERE id_user IS NOT NULL AND id_movie IS NOT NULL),
+p AS (SELECT a.id_movie AS x, b.id_movie AS y, count(*) AS n
+      FROM d a JOIN d b ON a.id_user = b.id_user AND a.id_movie <> b.id_movie GROUP BY 1, 2),
+r AS (SELECT x, y, n, row_number() OVER (PARTITION BY x ORDER BY n DESC, y ASC) AS rk FROM p)
+SELECT r.x AS id_movie, CAST(r.rk AS INTEGER) AS rank, r.y AS other_movie, r.n AS n_raters,
+       m.title AS other_title
+FROM r LEFT JOIN movies m ON m.id_movie = r.y WHERE r.rk <= 10
+"""
+
+MOVIE_RATING_STATS_SQL = "WITH " + _LATEST_CTE + """
+, s AS (SELECT id_movie, count(*) AS n_raters, avg(rating) AS mean_rating
+        FROM latest WHERE rating BETWEEN 1 AND 5 GROUP BY id_movie)
+SELECT s.id_movie, m.title, s.n_raters, s.mean_rating FROM s LEFT JOIN movies m USING (id_movie)
+"""
+
+_GENRE_LIST = ", ".join(tables.GENRES)
+
+GENRE_RATING_SUMMARY_SQL = "WITH " + _LATEST_CTE + f"""
+, g AS (UNPIVOT (SELECT id_movie, {_GENRE_LIST} FROM movies) ON {_GENRE_LIST}
+        INTO NAME genre VALUE flag)
+SELECT g.genre, count(*) AS n_ratings, avg(l.rating) AS mean_rating
+FROM latest l JOIN g ON g.id_movie = l.id_movie
+WHERE l.rating BETWEEN 1 AND 5 AND g.flag = 1
+GROUP BY g.genre
+"""
+
+OCCUPATION_RATING_SUMMARY_SQL = "WITH " + _LATEST_CTE + """
+, r AS (SELECT DISTINCT id_user,
+          lower(regexp_replace(occupation, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS occupation
+        FROM raters)
+SELECT r.occupation, count(DISTINCT l.id_user) AS n_raters, count(*) AS n_ratings,
+       avg(l.rating) AS mean_rating
+FROM latest l JOIN r ON r.id_user = l.id_user
+WHERE l.rating BETWEEN 1 AND 5
+GROUP BY r.occupation
+"""
+
+MONTHLY_RATING_COUNTS_SQL = """
+SELECT CAST(date_trunc('month', make_timestamp(time_stamp * 1000000)) AS DATE) AS month,
+       count(*) AS n_rows, count(DISTINCT id_user) AS n_raters,
+       avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS mean_rating
+FROM ratings GROUP BY 1
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT r.id_user, r.id_movie, r.rating, r.time_stamp,
+       (r.id_user IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raters u WHERE u.id_user = r.id_user)) AS missing_user,
+       (r.id_movie IS NOT NULL AND NOT EXISTS (SELECT 1 FROM movies m WHERE m.id_movie = r.id_movie)) AS missing_movie
+FROM ratings r
+WHERE (r.id_user IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raters u WHERE u.id_user = r.id_user))
+   OR (r.id_movie IS NOT NULL AND NOT EXISTS (SELECT 1 FROM movies m WHERE m.id_movie = r.id_movie))
+"""
+
+RATINGS_QUALITY_REPORT_SQL = """
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE id_user IS NULL) AS null_user,
+       count(*) FILTER (WHERE id_movie IS NULL) AS null_movie,
+       count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+       count(*) FILTER (WHERE rating IS NOT NULL AND rating NOT BETWEEN 1 AND 5) AS bad_rating,
+       count(*) FILTER (WHERE time_stamp <= 0) AS zero_time,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)) AS repeated_rows,
+       (SELECT count(*) FROM (
+          SELECT id_user, id_movie FROM (SELECT DISTINCT * FROM ratings)
+          WHERE id_user IS NOT NULL AND id_movie IS NOT NULL
+          GROUP BY 1, 2 HAVING count(*) >= 2)) AS rerated_pairs
+FROM ratings
+"""
+
+RATER_BASKETS_SQL = """
+SELECT id_user, list_sort(list(DISTINCT id_movie)) AS movies
+FROM ratings WHERE id_user IS NOT NULL AND id_movie IS NOT NULL GROUP BY id_user
+"""
+
+RATER_MOVIE_GRID_SQL = """
+SELECT u.id_user, m.id_movie
+FROM (SELECT DISTINCT id_user FROM ratings WHERE id_user IS NOT NULL) u
+CROSS JOIN (SELECT DISTINCT id_movie FROM ratings WHERE id_movie IS NOT NULL) m
+"""
+
+ASSIGN_RATING_SEQUENCE_SQL = """
+SELECT row_number() OVER (ORDER BY time_stamp ASC NULLS FIRST, id_user ASC NULLS FIRST,
+                          id_movie ASC NULLS FIRST, rating ASC NULLS FIRST) AS seq,
+       id_user, id_movie, rating, time_stamp
+FROM ratings
+"""
+
+AGGREGATE_RATINGS_INTO_SQL = """
+SELECT count(rating) AS n_ratings, count(DISTINCT id_user) AS n_distinct_raters,
+       max(time_stamp) AS last_rated, id_movie
+FROM ratings GROUP BY id_movie
+"""
+
+INSERT_FILTERED_RATINGS_SQL = """
+SELECT id_user, id_movie, rating, time_stamp FROM ratings
+WHERE rating BETWEEN 1 AND 5 AND time_stamp >= 1704067200
+"""
+
+_SPANISH = ", ".join(f"'{m}'" for m in D.SPANISH_MONTHS)
+
+FORMAT_RATING_TIMES_SQL = f"""
+SELECT id_user, id_movie, time_stamp,
+       strftime(make_timestamp(time_stamp * 1000000), '%Y-%m-%d %H:%M:%S') AS rated_text,
+       strftime(make_timestamp(time_stamp * 1000000), '%Y-%m-%d %H:%M:%S.%g') || '+00:00' AS rated_offset,
+       CAST(day(make_timestamp(time_stamp * 1000000)) AS VARCHAR) || ' de ' ||
+         [{_SPANISH}][month(make_timestamp(time_stamp * 1000000))] || ' de ' ||
+         lpad(CAST(year(make_timestamp(time_stamp * 1000000)) AS VARCHAR), 4, '0') AS rated_es
+FROM ratings
+"""
+
+RATING_CALENDAR_PARTS_SQL = """
+WITH t AS (SELECT id_user, id_movie, time_stamp, make_timestamp(time_stamp * 1000000) AS t FROM ratings)
+SELECT id_user, id_movie, time_stamp,
+       CAST(year(t) AS INTEGER) AS year, CAST(month(t) - 1 AS INTEGER) AS month0,
+       CAST(hour(t) % 12 AS INTEGER) AS hour12, CAST(minute(t) AS INTEGER) AS minute_of_hour,
+       CAST(second(t) AS INTEGER) AS second_of_minute, CAST(dayofweek(t) + 1 AS INTEGER) AS day_of_week,
+       CAST(day(t) AS INTEGER) AS day_of_month, CAST(dayofyear(t) AS INTEGER) AS day_of_year,
+       CAST(week(t) AS INTEGER) AS iso_week,
+       date_trunc('month', t) + (t - date_trunc('day', t)) AS month_first,
+       CAST(last_day(t) AS TIMESTAMP) + (t - date_trunc('day', t)) AS month_last
+FROM t
+"""

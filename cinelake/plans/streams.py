@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake import storage, tables
 from cinelake.operators import sentiment
+from cinelake.plans import posts as _posts
 from cinelake.streaming import capture
 
 DRAIN = {"availableNow": True}
@@ -79,3 +80,30 @@ def score_archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = capture.read_text_stream(spark, archive)
     _run(capture.score_lines(lines, lex, f"{run}/out", f"{run}/checkpoint", trigger=DRAIN))
     return _read_scored(spark, f"{run}/out")
+
+
+# --------------------------------------------------------- reference SQL (DuckDB)
+
+STREAM_DISTINCT_POSTS_SQL = "SELECT DISTINCT ON (post_id) * FROM posts"
+
+STREAM_POST_SENTIMENT_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, text FROM posts), """ + _posts.sentences_sql("r", "rid") + """
+SELECT r.text, CAST(sum(c.cls * c.len) AS DOUBLE) / sum(c.len) AS score
+FROM r LEFT JOIN c ON c.k = r.rid GROUP BY r.rid, r.text
+"""
+
+_TRACKED = "list_has_any(list_transform(regexp_extract_all(text, '[\\p{L}\\p{Nd}_#@]+'), lambda x: lower(x)), ['#planmovilidad'])"
+
+TRACKED_POSTS_PER_HOUR_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (post_id) * FROM posts WHERE {_TRACKED}),
+h AS (SELECT make_timestamp(CAST(floor(epoch_us(created_at) / 3600000000) AS BIGINT) * 3600000000) AS window_start FROM p)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_posts FROM h GROUP BY window_start
+"""
+
+SCORE_ARCHIVED_POSTS_SQL = f"""
+WITH kept AS (SELECT text FROM posts WHERE {_TRACKED}),
+r AS (SELECT row_number() OVER () AS rid, text FROM (
+        SELECT unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS text FROM kept)), """ + _posts.sentences_sql("r", "rid") + """
+SELECT r.text, CAST(sum(c.cls * c.len) AS DOUBLE) / sum(c.len) AS score
+FROM r LEFT JOIN c ON c.k = r.rid GROUP BY r.rid, r.text
+"""

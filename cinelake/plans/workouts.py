@@ -115,3 +115,76 @@ def derive_workout_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(ms > 0, F.col("distance") / 1000 / (ms / 3_600_000)).alias("speed_kmh"),
         F.when(F.col("calories") > 0, F.ln(F.col("calories").cast("double"))).alias("log_calories"),
     )
+
+
+# --------------------------------------------------------- reference SQL (DuckDB)
+
+_INSTANT = """CASE json_type(doc, '$.{f}')
+  WHEN 'OBJECT' THEN make_timestamp(TRY_CAST(json_extract(doc, '$.{f}."$$date"') AS BIGINT) * 1000)
+  WHEN 'VARCHAR' THEN CASE WHEN regexp_matches(json_extract_string(doc, '$.{f}'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T')
+                           THEN CAST(TRY_CAST(json_extract_string(doc, '$.{f}') AS TIMESTAMPTZ) AS TIMESTAMP) END
+  END"""
+
+_WORKOUTS = f"""
+wd AS (SELECT doc FROM workout_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
+w AS (SELECT json_extract_string(doc, '$._id') AS workout_id, json_extract_string(doc, '$.idUser') AS id_user,
+             json_extract_string(doc, '$.idSport') AS id_sport,
+             {_INSTANT.format(f='start')} AS start_at, {_INSTANT.format(f='end')} AS end_at,
+             TRY_CAST(json_extract_string(doc, '$.calories') AS BIGINT) AS calories,
+             TRY_CAST(json_extract_string(doc, '$.distance') AS BIGINT) AS distance,
+             TRY_CAST(json_extract_string(doc, '$.averageHeartRate') AS BIGINT) AS average_heart_rate
+      FROM wd)
+"""
+
+_ATHLETES = """
+ad AS (SELECT doc FROM athlete_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
+a AS (SELECT json_extract_string(doc, '$._id') AS athlete_id, json_extract_string(doc, '$.fullName') AS full_name,
+             json_extract_string(doc, '$.username') AS username, json_extract_string(doc, '$.email') AS email,
+             TRY_CAST(json_extract(doc, '$.birthdate."$$date"') AS BIGINT) AS birthdate_ms,
+             TRY_CAST(json_extract_string(doc, '$.height') AS DOUBLE) AS height,
+             TRY_CAST(json_extract_string(doc, '$.weight') AS BIGINT) AS weight
+      FROM ad)
+"""
+
+PARSE_WORKOUT_DOCS_SQL = "WITH " + _WORKOUTS + "SELECT * FROM w"
+
+JOIN_ATHLETE_WORKOUTS_SQL = "WITH " + _WORKOUTS + ", " + _ATHLETES + """
+SELECT a.athlete_id, a.full_name, a.username, a.email, a.birthdate_ms, a.height, a.weight,
+       w.workout_id, w.id_sport, w.start_at, w.end_at, w.calories, w.distance, w.average_heart_rate
+FROM w JOIN a ON w.id_user = a.athlete_id
+"""
+
+WORKOUTS_PER_ATHLETE_SPORT_SQL = "WITH " + _WORKOUTS + ", " + _ATHLETES + """
+, j AS (SELECT DISTINCT ON (a.athlete_id, w.workout_id) a.athlete_id, w.*
+        FROM w JOIN a ON w.id_user = a.athlete_id)
+SELECT athlete_id, id_sport, count(DISTINCT workout_id) AS n_workouts, sum(distance) AS total_distance,
+       sum(calories) AS total_calories, avg(average_heart_rate) AS mean_heart_rate
+FROM j GROUP BY athlete_id, id_sport
+"""
+
+ATHLETE_AGES_SQL = "WITH " + _ATHLETES + """
+, b AS (SELECT DISTINCT ON (athlete_id) athlete_id, make_timestamp(birthdate_ms * 1000) AS birth FROM a)
+SELECT athlete_id, birth,
+       CAST((2027 - year(birth)) - CASE WHEN birth + to_years(CAST(2027 - year(birth) AS INTEGER))
+                                             > TIMESTAMP '2027-01-01 00:00:00' THEN 1 ELSE 0 END AS INTEGER) AS age_years
+FROM b
+"""
+
+WORKOUT_DURATIONS_SQL = "WITH " + _WORKOUTS + """
+SELECT workout_id,
+       CAST(CASE WHEN start_at IS NULL AND end_at IS NULL THEN 0 WHEN end_at IS NULL THEN -1
+                 WHEN start_at IS NULL THEN 1 WHEN end_at < start_at THEN -1 WHEN end_at = start_at THEN 0
+                 ELSE 1 END AS INTEGER) AS direction,
+       CAST(trunc((epoch_us(end_at) - epoch_us(start_at)) / 60000000.0) AS BIGINT) AS elapsed_minutes,
+       CAST(trunc((epoch_us(end_at) - epoch_us(start_at)) / 86400000000.0) AS BIGINT) AS elapsed_days
+FROM w
+"""
+
+DERIVE_WORKOUT_MEASURES_SQL = "WITH " + _WORKOUTS + """
+, d AS (SELECT workout_id, epoch_ms(end_at) - epoch_ms(start_at) AS ms, distance, calories FROM w)
+SELECT workout_id, ms AS duration_ms, CAST(trunc(ms / 60000.0) AS BIGINT) AS minutes,
+       ms - CAST(trunc(ms / 60000.0) AS BIGINT) * 60000 AS rest_ms,
+       CASE WHEN ms > 0 THEN distance / 1000.0 / (ms / 3600000.0) END AS speed_kmh,
+       CASE WHEN calories > 0 THEN ln(calories) END AS log_calories
+FROM d
+"""
