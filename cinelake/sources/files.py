@@ -30,11 +30,13 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 # CSV options that keep every value as written: no trimming on either side,
-# empty strings quoted so they stay distinct from nulls.
+# empty strings written quoted, and nulls written as the marker \N so that an
+# empty string and a null stay different after a round trip.
+NULL_MARKER = "\\N"
 _CSV_EXACT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "escape": '"',
 }
