@@ -82,6 +82,38 @@ def top_cooccurring_movies(spark: SparkSession, data_dir: str, k: int = 10) -> D
     )
 
 
+def movie_pair_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ordered film pair: raters of both, raters of the first, and their ratio.
+
+    The ratio is the share of the first film's raters who also rated the
+    second (the confidence of "rated x, so rated y").  Both counts are of
+    distinct raters; the per-film counts are one row per film.
+    """
+    r = _ratings(spark, data_dir)
+    co = movie_cooccurrence(r, distinct=True)
+    per_film = (
+        r.where(F.col("id_user").isNotNull() & F.col("id_movie").isNotNull())
+        .groupBy(F.col("id_movie").alias("item1"))
+        .agg(F.countDistinct("id_user").alias("raters_first"))
+    )
+    return co.join(per_film, "item1").select(
+        "item1", "item2", F.col("n").alias("raters_both"), "raters_first",
+        (F.col("n") / F.col("raters_first")).alias("ratio"),
+    )
+
+
+def rater_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rater: rating rows, distinct films, first and last rating time, mean valid rating."""
+    r = _ratings(spark, data_dir).where(F.col("id_user").isNotNull())
+    return r.groupBy("id_user").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("id_movie").alias("n_movies"),
+        F.min("time_stamp").alias("first_rated"),
+        F.max("time_stamp").alias("last_rated"),
+        F.avg(F.when(valid_rating(), F.col("rating"))).alias("mean_rating"),
+    )
+
+
 # --------------------------------------------------------------- current ratings
 
 
@@ -516,3 +548,18 @@ SELECT id_user, id_movie, time_stamp,
        CAST(last_day(t) AS TIMESTAMP) + (t - date_trunc('day', t)) AS month_last
 FROM t
 """
+
+MOVIE_PAIR_RATIO_SQL = """
+WITH d AS (SELECT DISTINCT id_user, id_movie FROM ratings WHERE id_user IS NOT NULL AND id_movie IS NOT NULL),
+p AS (SELECT a.id_movie AS item1, b.id_movie AS item2, count(*) AS raters_both
+      FROM d a JOIN d b ON a.id_user = b.id_user AND a.id_movie <> b.id_movie GROUP BY 1, 2),
+f AS (SELECT id_movie AS item1, count(*) AS raters_first FROM d GROUP BY 1)
+SELECT p.item1, p.item2, p.raters_both, f.raters_first, p.raters_both / f.raters_first AS ratio
+FROM p JOIN f USING (item1)
+"""
+
+RATER_ACTIVITY_SQL = """
+SELECT id_user, count(*) AS n_rows, count(DISTINCT id_movie) AS n_movies, min(time_stamp) AS first_rated,
+       max(time_stamp) AS last_rated, avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS mean_rating
+FROM ratings WHERE id_user IS NOT NULL GROUP BY id_user
+"""
