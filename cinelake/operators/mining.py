@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.storage import shared_dir
+
 
 def frequent_itemsets(
     baskets: DataFrame,
@@ -31,7 +33,10 @@ def frequent_itemsets(
         fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(baskets.select(F.col(items)))
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
-    return sets.checkpoint(eager=True) if checkpoint else sets
+    if not checkpoint:
+        return sets
+    shared_dir(baskets.sparkSession)  # registers the checkpoint folder if the session has none
+    return sets.checkpoint(eager=True)
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.95) -> DataFrame:

@@ -5,7 +5,8 @@ shared folder the session names as its checkpoint directory
 (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  On a cluster
 that folder is on shared storage, so every executor and a restarted driver see
 the same files.  Each run takes a fresh sub-folder and never touches folders it
-did not create.
+did not create.  Jobs that checkpoint DataFrames call :func:`shared_dir` first,
+so the checkpoint folder is always registered before it is needed.
 """
 
 from __future__ import annotations
@@ -17,15 +18,21 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session names none."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    When the session names none, a ``_checkpoints`` folder under the session's
+    warehouse directory (shared storage on a cluster) is registered as the
+    checkpoint folder and used; a folder the cluster already set is never
+    replaced.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a location every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+        path = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
