@@ -9,7 +9,6 @@ continuous job would have produced for the same arrivals.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinelake import storage, tables
 from cinelake.operators import sentiment
