@@ -16,10 +16,12 @@ AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed athletes from the valid athlete documents (repeats kept)."""
     return documents.parse_athletes(tables.load(spark, data_dir, "athlete_docs"))
 
 
 def workouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed workouts from the valid workout documents (repeats kept)."""
     return documents.parse_workouts(tables.load(spark, data_dir, "workout_docs"))
 
 
