@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files cinelake.zip -m cinelake <job> <data_dir> <output> [--format parquet]
+    spark-submit --py-files cinelake.zip cinelake/__main__.py <job> <data_dir> <output> [--format parquet]
     python -m cinelake --list
 
 ``<job>`` is the name of a function of ``(spark, data_dir)`` in one of the
