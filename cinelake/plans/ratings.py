@@ -187,6 +187,18 @@ def occupation_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film: how many current valid ratings gave 1, 2, 3, 4 and 5 stars, and their total.
+
+    A pivot over the five fixed star values, so no pass is needed to find them.
+    """
+    cur = _current_valid(spark, data_dir)
+    stars = cur.groupBy("id_movie").pivot("rating", [1, 2, 3, 4, 5]).agg(F.count(F.lit(1)))
+    cols = [F.coalesce(F.col(str(k)), F.lit(0)).cast("long").alias(f"n_{k}") for k in range(1, 6)]
+    out = stars.select("id_movie", *cols)
+    return out.withColumn("n_total", sum((F.col(f"n_{k}") for k in range(1, 6)), F.lit(0).cast("long")))
+
+
 def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC calendar month: rating rows, distinct raters and mean valid rating."""
     r = _ratings(spark, data_dir)
@@ -563,3 +575,11 @@ SELECT id_user, count(*) AS n_rows, count(DISTINCT id_movie) AS n_movies, min(ti
        max(time_stamp) AS last_rated, avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS mean_rating
 FROM ratings WHERE id_user IS NOT NULL GROUP BY id_user
 """
+
+RATING_DISTRIBUTION_SQL = "WITH " + _LATEST_CTE + """
+SELECT id_movie,
+       count(*) FILTER (WHERE rating = 1) AS n_1, count(*) FILTER (WHERE rating = 2) AS n_2,
+       count(*) FILTER (WHERE rating = 3) AS n_3, count(*) FILTER (WHERE rating = 4) AS n_4,
+       count(*) FILTER (WHERE rating = 5) AS n_5, count(*) AS n_total
+FROM latest WHERE rating BETWEEN 1 AND 5 GROUP BY id_movie
+"""
