@@ -56,3 +56,11 @@ def test_constraint_counts_and_gated_load(spark, tmp_dir):
     clean = spark.createDataFrame([(1, "M")], "id bigint, g string")
     constraints.load_constrained(clean, f"{tmp_dir}/good", ["id"], ["g"], {"g": 1})
     assert spark.read.parquet(f"{tmp_dir}/good").count() == 1
+
+
+def test_sequence_splits_a_run_of_equal_keys(spark):
+    # One order key holds most rows; numbering stays gap-free.
+    rows = [(0, 0)] * 3000 + [(i, i) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    out = sequence.assign_sequence(df, ["a", "b"], num_partitions=8)
+    assert sorted(r.seq for r in out.collect()) == list(range(1, len(rows) + 1))
