@@ -89,7 +89,7 @@ def genre_mask_expr():
 def genre_bitmask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's genre bit mask and its AND, XOR and complement against film 3."""
     m = _movies(spark, data_dir).select("id_movie", genre_mask_expr().alias("genre_mask"))
-    # The reference mask is a single-row scalar subquery, not a join.
+    # Film 3's mask is a single-row scalar subquery, not a join.
     ref = m.where(F.col("id_movie") == BLOCKBUSTER).select(F.max("genre_mask")).scalar()
     return m.select(
         "id_movie",
