@@ -124,7 +124,7 @@ def derive_workout_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 _INSTANT = """CASE json_type(doc, '$.{f}')
   WHEN 'OBJECT' THEN make_timestamp(TRY_CAST(json_extract(doc, '$.{f}."$$date"') AS BIGINT) * 1000)
   WHEN 'VARCHAR' THEN CASE WHEN regexp_matches(json_extract_string(doc, '$.{f}'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T')
-                           THEN CAST(TRY_CAST(json_extract_string(doc, '$.{f}') AS TIMESTAMPTZ) AS TIMESTAMP) END
+                           THEN make_timestamp(epoch_us(TRY_CAST(json_extract_string(doc, '$.{f}') AS TIMESTAMPTZ))) END
   END"""
 
 _WORKOUTS = f"""
