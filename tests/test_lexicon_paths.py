@@ -1,0 +1,32 @@
+"""The post sentiment jobs give the same result whichever way the lexicon is joined."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import pytest
+
+from cinelake import tables
+from cinelake.operators import sentiment
+from cinelake.plans import posts
+
+JOBS = ["sentence_classes", "post_sentiment_scores", "tag_sentiment", "daily_post_sentiment"]
+
+
+def _rows(df):
+    def norm(v):
+        return round(v, 9) if isinstance(v, float) and not math.isnan(v) else v
+
+    return Counter(tuple(norm(v) for v in r) for r in df.collect())
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_join_path_equals_map_path(spark, data_root, monkeypatch, job):
+    data = f"{data_root}/sf0.001"
+    by_map = _rows(getattr(posts, job)(spark, data))
+    monkeypatch.setattr(
+        posts, "_lexicon", lambda s, d: sentiment.Lexicon(tables.load(s, d, "lexicon"), map_limit=0)
+    )
+    by_join = _rows(getattr(posts, job)(spark, data))
+    assert by_join == by_map
