@@ -255,7 +255,8 @@ def calendar_columns(df: DataFrame, col: str, parts: Sequence[str] = CALENDAR_PA
         "day_of_week": dow,
         "day_of_month": day,
         "day_of_year": F.dayofyear(d),
-        "week_of_month": F.floor((day - dow + 13) / 7).cast("int") - 1,
+        # Weeks start on Sunday and the first (possibly partial) week is week 1.
+        "week_of_month": F.floor((day - dow + 9) / 7).cast("int"),
         "day_of_week_in_month": F.floor((day + 6) / 7).cast("int"),
         "week_of_year": F.weekofyear(d),
         "month_first": F.timestamp_micros(F.unix_micros(D.instant_of_date(F.trunc(d, "month"), sod)) + frac),
@@ -279,7 +280,7 @@ def shift_dates(
     out = out or col
     c = F.col(col)
     if add is not None:
-        return _with(df, {out: F.timestampadd(_ADD_UNITS[unit], F.lit(add), c)})
+        return _with(df, {out: F.timestamp_add(_ADD_UNITS[unit], F.lit(add), c)})
     if set is None:
         raise ValueError("give add or set")
     micros = F.unix_micros(c)

@@ -8,6 +8,7 @@ only a clean table.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ def constraint_violations(
     key = list(key)
     nn_cols = key + [c for c in not_null if c not in key]
     per_key = (
-        df.where(F.col(key[0]).isNotNull() if len(key) == 1 else F.lit(True))
+        df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("pk"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cinelake.operators import generate, prepare
 
 
@@ -62,3 +64,36 @@ def test_generate_is_reproducible_and_partition_free(spark):
     rows = a.collect()
     assert all(1 <= r.n <= 6 and 0 <= r.x < 2.0 and len(r.s) == 8 and r.s.isalnum() for r in rows)
     assert {r.n for r in rows} == set(range(1, 7))
+
+
+def test_calendar_weeks_and_set_units(spark):
+    days = [dt.datetime(2024, 1, d, 10, 15, 30, tzinfo=dt.timezone.utc) for d in (1, 6, 7, 31)]
+    df = spark.createDataFrame([(d,) for d in days], "t timestamp")
+    cal = prepare.calendar_columns(df, "t", ["day_of_month", "week_of_month", "day_of_week_in_month"]).collect()
+    assert [(r.day_of_month, r.week_of_month, r.day_of_week_in_month) for r in cal] == [
+        (1, 1, 1), (6, 1, 1), (7, 2, 1), (31, 5, 5)
+    ]
+    leap = spark.createDataFrame([(dt.datetime(2024, 2, 29, 8, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    out = prepare.shift_dates(leap, "t", "yyyy", set=2023, out="y")
+    out = prepare.shift_dates(out, "t", "HH", set=23, out="h")
+    out = prepare.shift_dates(out, "t", "mm", set=5, out="m")
+    out = prepare.shift_dates(out, "t", "dd", set=31, out="d")
+    out = prepare.shift_dates(out, "t", "MM", add=-1, out="back")
+    r = out.select(*[F.unix_seconds(c).alias(c) for c in ["y", "h", "m", "d", "back"]]).first()
+    utc = dt.timezone.utc
+    assert r.y == int(dt.datetime(2023, 3, 1, 8, 30, tzinfo=utc).timestamp())
+    assert r.h == int(dt.datetime(2024, 2, 29, 23, 30, tzinfo=utc).timestamp())
+    assert r.m == int(dt.datetime(2024, 2, 29, 8, 5, tzinfo=utc).timestamp())
+    assert r.d == int(dt.datetime(2024, 3, 2, 8, 30, tzinfo=utc).timestamp())
+    assert r.back == int(dt.datetime(2024, 1, 29, 8, 30, tzinfo=utc).timestamp())
+
+
+def test_calendar_gap_mode(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2023, 12, 31, tzinfo=dt.timezone.utc))],
+        "a timestamp, b timestamp",
+    )
+    assert prepare.date_gaps(df, "a", "b", "yyyy", "calendar", out="g").first().g == 1
+    assert prepare.date_gaps(df, "a", "b", "MM", "calendar", out="g").first().g == 1
+    assert prepare.date_gaps(df, "a", "b", "MM", "completed", out="g").first().g == 0
+    assert prepare.date_gaps(df, "a", "b", "HH", out="g").first().g == 24

@@ -64,3 +64,10 @@ def test_sequence_splits_a_run_of_equal_keys(spark):
     df = spark.createDataFrame(rows, "a int, b int")
     out = sequence.assign_sequence(df, ["a", "b"], num_partitions=8)
     assert sorted(r.seq for r in out.collect()) == list(range(1, len(rows) + 1))
+
+
+def test_composite_key_ignores_null_parts(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (1, 2), (1, 2), (2, 2)], "a int, b int")
+    got = {(r.rule, r.column_name): r.violations for r in constraints.constraint_violations(df, ["a", "b"], [], {}).collect()}
+    assert got[("primary_key", "a,b")] == 2
+    assert got[("not_null", "b")] == 2
