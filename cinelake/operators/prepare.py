@@ -215,9 +215,11 @@ def format_dates(
     out = out or f"{col}_text"
     wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), D.utc_wall_clock_of_instant(col))
     if locale:
+        # The CSV writer formats one field with the pattern, locale and zone
+        # given explicitly, so month and day names come out localised.
         text = F.to_csv(
-            F.struct(wall.alias("t")),
-            {"timestampNTZFormat": pattern, "locale": locale, "sep": "\u0001", "quote": "\u0000"},
+            F.struct(F.col(col).alias("t")),
+            {"timestampFormat": pattern, "locale": locale, "timeZone": tz, "sep": "\u0001", "quote": "\u0000"},
         )
     else:
         text = F.date_format(wall, pattern)

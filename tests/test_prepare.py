@@ -97,3 +97,36 @@ def test_calendar_gap_mode(spark):
     assert prepare.date_gaps(df, "a", "b", "MM", "calendar", out="g").first().g == 1
     assert prepare.date_gaps(df, "a", "b", "MM", "completed", out="g").first().g == 0
     assert prepare.date_gaps(df, "a", "b", "HH", out="g").first().g == 24
+
+
+def test_every_spec_branch_runs(spark):
+    df = spark.createDataFrame(
+        [(" Ab\\tC ", "x-y", 3, "7", "2.5", -2.5, 6, 3, dt.datetime(2024, 3, 5, 14, 7, tzinfo=dt.timezone.utc))],
+        "s string, t string, n int, d string, r string, f double, a int, b int, ts timestamp",
+    )
+    out = prepare.clean_text(df, {"s": ["trim", "trim_end", "trim_start", "upper", "lower", "fold_accents",
+                                        ("pad", "a", 1), ("replace", "b", "B")]})
+    out = prepare.reshape_text(out, {"l": ("left", "t", 1), "r2": ("right", "t", 1), "p": ("pad", "n", 4),
+                                     "rep": ("repeat", "ab", "n"), "j": ("join", "/", ["t", "n"])})
+    for style in ("xml", "double_quote", "single_quote", "escape"):
+        out = prepare.escape_text(out, ["t"], style, suffix=f"_{style}")
+    out = prepare.check_text(out, {"c1": ("is_null", "t"), "c2": ("letters", "t"), "c3": ("digits", "d"),
+                                   "c4": ("sorted", "t"), "c5": ("length", "t"), "c6": ("index", "t", "-"),
+                                   "c7": ("count", "t", "y")})
+    out = prepare.convert_numbers(out, {"i": ("int", "d"), "re": ("real", "r"), "dc": ("digit_char", "n"),
+                                        "ro": ("round", "f", 0), "rt": ("round_text", "f", 1), "h": ("hex", "n")})
+    out = prepare.derive_measures(out, {f"u_{k}": (k, "f") for k in ("abs", "neg", "sqrt", "exp", "ln", "sin", "cos",
+                                                                   "tan", "asin", "acos", "atan", "sinh", "cosh", "tanh")}
+                                  | {"mo": ("mod", "a", "b"), "su": ("sub", "d", "r"), "mu": ("mul", "d", "r")})
+    out = prepare.combine_flags(out, {"an": ("and", "a", "b"), "o": ("or", "a", "b")})
+    out = prepare.format_dates(out, "ts", "yyyy-MM-dd HH:mm", tz="Europe/Madrid", out="madrid")
+    out = prepare.format_dates(out, "ts", "d MMMM yyyy", locale="es", out="es")
+    out = prepare.stamp_load_time(out)
+    row = out.first()
+    assert row.s == "B\\tc" and (row.l, row.r2, row.p, row.rep, row.j) == ("x", "y", "   3", "ababab", "x-y/3")
+    assert (row.t_double_quote, row.t_single_quote, row.t_escape) == ('"x-y"', "'x-y'", "x\\-y")
+    assert (row.c1, row.c2, row.c3, row.c4, row.c5, row.c6, row.c7) == (False, False, 1, False, 3, 1, 1)
+    assert (row.i, row.re, row.dc, row.ro, row.rt, row.h) == (7, 2.5, "3", -2, "-2.5", "3")
+    assert row.u_abs == 2.5 and row.u_ln is None and (row.mo, row.su, row.mu) == (0, 4.5, 17.5)
+    assert (row.an, row.o) == (2, 7)
+    assert row.madrid == "2024-03-05 15:07" and row.es == "5 marzo 2024" and row.loaded_at is not None
