@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cinelake.operators import sentiment
 from cinelake.streaming import capture
 
@@ -67,3 +69,17 @@ def test_hourly_counts_include_open_windows(spark, tmp_dir):
     _run(capture.tracked_per_hour(capture.read_post_stream(spark, src, SCHEMA), out, ck, trigger=DRAIN))
     rows = capture.latest_per_window(spark, out).collect()
     assert [(r.window_start.hour, r.n_posts) for r in rows] == [(10, 3)] or [r.n_posts for r in rows] == [3]
+
+
+def test_hourly_counts_append_mode_emits_closed_windows(spark, tmp_dir):
+    src, out, ck = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    _write(spark, [_post(1, "#PlanMovilidad", 5), _post(2, "#planmovilidad", 50)], src)
+    _run(capture.tracked_per_hour(capture.read_post_stream(spark, src, SCHEMA), out, ck, output_mode="append", trigger=DRAIN))
+    late = _post(3, "#PlanMovilidad", 0)
+    # A made-up post eight hours later moves the watermark past the 10:00 window.
+    later = (4, late[1] + dt.timedelta(hours=8), late[2] + dt.timedelta(hours=8), "@a", "es", "#PlanMovilidad")
+    _write(spark, [later], src)
+    _run(capture.tracked_per_hour(capture.read_post_stream(spark, src, SCHEMA), out, ck, output_mode="append", trigger=DRAIN))
+    rows = spark.read.parquet(out).select(F.unix_seconds("window_start").alias("s"), "n_posts").collect()
+    start = int(dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc).timestamp())
+    assert [(r.s, r.n_posts) for r in rows] == [(start, 2)]
