@@ -17,11 +17,15 @@ Everything runs as Spark jobs.  Training is Spark ML's L-BFGS, one tree
 aggregate of the gradient per iteration over the distinct sentences; scoring
 is a narrow ``transform`` followed by one aggregate per text key, which reuses
 the partitioning of the de-duplication before it.  The model's size depends
-only on ``features`` and ``hidden``, never on the data.
+only on ``features`` and ``hidden``, never on the data; training partitions
+are sized by row count so each stays near ``ROWS_PER_PARTITION x 8 x
+features`` bytes (256 MB at the defaults) once stacked.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -33,8 +37,9 @@ from cinelake.operators.sentiment import WORD, sentences
 FEATURES = 1 << 12
 HIDDEN = 16
 CLASSES = 5
-MAX_ITER = 30
+MAX_ITER = 20
 SEED = 20240101
+ROWS_PER_PARTITION = 8192
 
 
 def sentence_pipeline(
@@ -68,9 +73,22 @@ def labelled_sentences(sentence_rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_sentence_model(training: DataFrame, **params) -> PipelineModel:
-    """Fit ``sentence_pipeline(**params)`` on (sentence, label) rows, labels 0-4."""
-    return sentence_pipeline(**params).fit(training.select("sentence", "label"))
+def fit_sentence_model(
+    training: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION, **params
+) -> PipelineModel:
+    """Fit ``sentence_pipeline(**params)`` on (sentence, label) rows, labels 0-4.
+
+    The network stacks its input into dense blocks of ``8 x features`` bytes
+    per row, so training partitions are sized by row count (from one count of
+    the training rows), not by the compact on-disk size that adaptive
+    coalescing goes by, and there are at least as many as the cluster has
+    cores, so every core shares each gradient pass.
+    """
+    data = training.select("sentence", "label")
+    rows = data.count()
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(rows / rows_per_partition))
+    return sentence_pipeline(**params).fit(data.repartition(parts))
 
 
 def sentence_predictions(df: DataFrame, key: str, text: str, model: PipelineModel) -> DataFrame:
