@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import nearest, packing, phrases, pii, section_tokens, shards, token_files
+from cinelake.llm import near_copies, nearest, packing, passages, phrases, pii, section_tokens, shards, token_files, toxicity
 from cinelake.llm.encoding import default_tokenizer
 from cinelake.storage import run_dir
 from cinelake.tables import load
@@ -100,3 +100,33 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Dat
     folder = run_dir(spark, "phrase-index")
     phrases.write_index(docs, folder)
     return phrases.indexed_documents(spark, folder), phrases.find_phrases(spark, folder, benchmark, width=PHRASE_WORDS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels; the others measure it."""
+    docs = load(spark, data_dir, "documents")
+    model = toxicity_model(docs, load(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from learning."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The model that the documents and the labels for learning give."""
+    return toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document, and with how many documents it is linked."""
+    return near_copies.near_copies(load(spark, data_dir, "documents")).withColumnRenamed("key", "doc_id")
+
+
+def shared_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of fifty words or more that documents share, where they lie and which one to keep."""
+    return passages.shared_passages(load(spark, data_dir, "documents")).withColumnRenamed("key", "doc_id")
