@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     from a node to itself keep nodes without others; null nodes are left out.
     """
     spark, folder = edges.sparkSession, run_dir(edges.sparkSession, "components")
-    edges = edges.select("a", "b").where("a is not null and b is not null")
+    edges.select("a", "b").where("a is not null and b is not null").write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
     state, step = None, 0
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.similar import identity, similar_texts
+from cinelake.llm.similar import identity, probable, similar_texts
+
+BANDS, ROWS = 16, 3
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -17,7 +19,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     and empty texts are equal.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = similar_texts(rows.select("text"))
+    found = similar_texts(rows.select("text"), BANDS, ROWS, probable)
     members = rows.select("key", identity(F.col("text")).alias("text_id")).join(found, "text_id")
     classes = members.groupBy("group_id").agg(F.min("key").alias("class_id"))
     return members.join(classes, "group_id").select(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.phrases import words
-from cinelake.llm.similar import identity, similar_texts
+from cinelake.llm.similar import colliding, identity, similar_texts
 
 LEAST_WORDS = 50
+BANDS, ROWS = 12, 2  # a pair at the threshold misses all bands with a probability of (1 - 0.8**2)**12, or 5 in a million
 
 
 def paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -55,7 +56,7 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     Documents without a key and passages within one document are left out.
     """
     found = paragraphs(docs, key, text, least_words)
-    groups = similar_texts(found.select("text")).where("copies > 1 or links > 0").select("text_id", "group_id")
+    groups = similar_texts(found.select("text"), BANDS, ROWS, colliding).where("copies > 1 or links > 0").select("text_id", "group_id")
     members = found.where("key is not null").withColumn("text_id", identity(F.col("text"))).drop("text")
     members = members.join(groups, "text_id")
     # One row for each document of a passage first, so that a passage that is everywhere is counted in parts.

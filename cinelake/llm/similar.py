@@ -3,11 +3,10 @@
 1. Every text gets a MinHash signature.  Texts that agree in a band of it meet
    in a bucket; the bands are chosen so that a pair at the threshold misses all
    of them about once in 100,000.
-2. Pairs in a bucket compare their signatures step by step.  After each step
-   the pair is dropped if the posterior probability that it reaches the
-   threshold is below ``TOLERANCE``.
-3. What is left forms groups, and within these all pairs are verified with
-   their whole shingle sets.
+2. Buckets form candidate groups, either as they are or after a step that
+   compares signatures piece by piece and drops a pair once the posterior
+   probability that it reaches the threshold is below ``TOLERANCE``.
+3. Within the groups all pairs are verified with their whole shingle sets.
 
 Equal texts take part once.  No step lists pairs: tasks compare blocks of at
 most ``BLOCK`` texts with each other and return, for each text, how many links
@@ -23,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
@@ -33,7 +32,6 @@ from cinelake.storage import run_dir
 
 SHINGLE = 5  # words
 THRESHOLD = 0.8
-BANDS, ROWS = 16, 3
 STEPS = (32, 64, 96)  # signature values compared so far
 TOLERANCE = 1e-6
 BLOCK = 2048
@@ -225,45 +223,69 @@ def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(x, "<u8") for x in column.to_pylist()]
 
 
-def similar_texts(texts: DataFrame) -> DataFrame:
-    """``text_id``, ``group_id``, ``copies`` and ``links`` of every distinct value of the column ``text``.
+def write_sketches(texts: DataFrame, folder: str, bands: int, rows: int) -> DataFrame:
+    """Write and read ``text_id``, ``copies``, ``bands`` and ``signature`` of every distinct value of ``text``.
 
-    ``text_id`` is the text's :func:`identity`.  Texts with the same
-    ``group_id`` are connected by links; ``links`` counts the rows with another
-    text that a text is linked with, ``copies`` the rows that have it.  Texts
-    without words have no links.
+    ``text_id`` is the text's :func:`identity`, ``copies`` the number of rows
+    that have it.  A text without words is in no band.
     """
-    spark, folder = texts.sparkSession, run_dir(texts.sparkSession, "similar")
-    rows = texts.select(identity(F.col("text")).alias("text_id"), "text")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands, signatures = [], []
+            hashes, signatures = [], []
             for shingles in shingle_sets(batch["text"]):
                 if not len(shingles):
-                    bands.append([])
+                    hashes.append([])
                     signatures.append(b"")
                     continue
                 values = signature(shingles)
-                of = np.arange(BANDS, dtype=np.uint64)
-                for part in values[: BANDS * ROWS].reshape(BANDS, ROWS).T:
+                of = np.arange(bands, dtype=np.uint64)
+                for part in values[: bands * rows].reshape(bands, rows).T:
                     of = (of ^ (of >> np.uint64(29))) * MIX + part
-                bands.append(of.view(np.int64))
+                hashes.append(of.view(np.int64))
                 signatures.append(values.astype("<u2").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["text_id"], pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                [batch["text_id"], pa.array(hashes, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
                 names=["text_id", "bands", "signature"],
             )
 
-    sketched = rows.mapInArrow(sketch, "text_id binary, bands array<long>, signature binary")
+    sketched = texts.select(identity(F.col("text")).alias("text_id"), "text").mapInArrow(
+        sketch, "text_id binary, bands array<long>, signature binary"
+    )
     sketched.groupBy("text_id").agg(
         F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
     ).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
+    return texts.sparkSession.read.parquet(f"{folder}/sketches")
+
 
+def colliding(sketches: DataFrame) -> DataFrame:
+    """Candidate groups, as edges ``a``, ``b``: all texts that meet in a bucket."""
+    buckets = sketches.select("text_id", F.explode("bands").alias("bucket"))
+    first = F.min("text_id").over(Window.partitionBy("bucket"))
+    return buckets.select(F.col("text_id").alias("a"), first.alias("b")).where("a != b").distinct()
+
+
+def probable(sketches: DataFrame) -> DataFrame:
+    """Candidate groups, as edges ``a``, ``b``: texts that meet in a bucket and have a similar signature."""
     buckets = sketches.select("text_id", F.lit(1).alias("copies"), "signature", F.explode("bands").alias("bucket"))
-    likely = compare_in_blocks(buckets, "bucket", lambda a, b: likely_links(_signatures(a["signature"]), _signatures(b["signature"])))
-    groups = connected_components(likely.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
+    likely = compare_in_blocks(
+        buckets, "bucket", lambda a, b: likely_links(_signatures(a["signature"]), _signatures(b["signature"]))
+    )
+    return likely.select(F.col("text_id").alias("a"), F.col("root").alias("b"))
+
+
+def similar_texts(
+    texts: DataFrame, bands: int, rows: int, candidates: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``text_id``, ``group_id``, ``copies`` and ``links`` of every distinct value of the column ``text``.
+
+    Texts with the same ``group_id`` are connected by links; ``links`` counts
+    the rows with another text that a text is linked with.  Texts without words
+    have no links.  ``candidates`` is :func:`colliding` or :func:`probable`.
+    """
+    spark, folder = texts.sparkSession, run_dir(texts.sparkSession, "similar")
+    sketches = write_sketches(texts, folder, bands, rows)
+    groups = connected_components(candidates(sketches))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,11 +297,14 @@ def similar_texts(texts: DataFrame) -> DataFrame:
 
     wanted = groups.select(F.col("node").alias("text_id"), F.col("component").alias("candidates"))
     wanted = wanted.join(sketches.select("text_id", "copies"), "text_id")
-    rows.join(wanted, "text_id").dropDuplicates(["text_id"]).mapInArrow(
+    rows_with_id = texts.select(identity(F.col("text")).alias("text_id"), "text")
+    rows_with_id.join(wanted, "text_id").dropDuplicates(["text_id"]).mapInArrow(
         hashed, "text_id binary, candidates binary, copies long, shingles binary"
     ).write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
-    verified = compare_in_blocks(candidates, "candidates", lambda a, b: exact_links(_sets(a["shingles"]), _sets(b["shingles"])))
+    verified = compare_in_blocks(
+        spark.read.parquet(f"{folder}/candidates"), "candidates",
+        lambda a, b: exact_links(_sets(a["shingles"]), _sets(b["shingles"])),
+    )
     verified.write.parquet(f"{folder}/links")
     verified = spark.read.parquet(f"{folder}/links")
     groups = connected_components(verified.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
