@@ -94,11 +94,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """The indexed documents, and where passages of ten words of benchmark items occur in them."""
     spark = docs.sparkSession
     folder = run_dir(spark, "phrase-index")
-    phrases.write_index(docs, folder)
+    phrases.write_index(docs, folder, key)
     return phrases.indexed_documents(spark, folder), phrases.find_phrases(spark, folder, benchmark, width=PHRASE_WORDS)
 
 

@@ -4,9 +4,9 @@
 
 Each stage takes the documents that the stage before it kept.  What it returns
 is written to the session's shared folder and read again, so a lost executor
-costs one stage at most.  Stages match documents by ``doc_id``: rows with the
-same id stay or go together, and rows without one always stay.  Columns beyond
-those of the documents table are kept.
+costs one stage at most.  Whether a document stays depends on its text; a
+repeated or missing ``doc_id`` does not matter.  Columns beyond those of the
+documents table are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,11 +22,18 @@ from cinelake.storage import run_dir
 from cinelake.tables import load
 
 
-def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """The documents whose ids are not listed.  The list is written first, so that Spark joins it by its true size."""
-    folder = run_dir(docs.sparkSession, "dropped")
-    doc_ids.where("doc_id is not null").distinct().write.parquet(folder)
-    return docs.join(docs.sparkSession.read.parquet(folder), "doc_id", "left_anti").select(docs.columns)
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """Documents as ``row_id``, which rows with equal ids and texts share, ``doc_id``, ``text`` and ``doc``, the whole row."""
+    name = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit("")))
+    return docs.select(F.unhex(F.md5(name)).alias("row_id"), "doc_id", "text", F.struct("*").alias("doc"))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``row_id`` is not listed.  The list is written first, so that Spark joins it by its true size."""
+    folder = run_dir(rows.sparkSession, "dropped")
+    dropped.distinct().write.parquet(folder)
+    kept = rows.select("row_id", "doc").join(rows.sparkSession.read.parquet(folder), "row_id", "left_anti")
+    return kept.select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +43,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    found = near_copies.near_copies(docs)
-    return _without(docs, found.where("key != class_id").select(F.col("key").alias("doc_id")))
+    """One document of each group of near copies: the one with the smallest id, or without one if none has an id."""
+    rows = _with_ids(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    found = near_copies.near_copies(rows.select(order.alias("order"), "text"), key="order")
+    return _without(rows.dropDuplicates(["row_id"]), found.where("key != class_id").select("key.row_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words of a benchmark item."""
-    _, hits = jobs.contamination(docs, load(spark, sf_dir, "benchmark"))
-    return _without(docs, hits.select(F.col("key").alias("doc_id")))
+    rows = _with_ids(docs)
+    _, hits = jobs.contamination(rows, load(spark, sf_dir, "benchmark"), key="row_id")
+    return _without(rows, hits.select(F.col("key").alias("row_id")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
