@@ -55,7 +55,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     )
     loads = rows.groupBy("cell").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     places = docs.sparkSession.range(shards * PLACES).select(
-        F.pmod(F.xxhash64("id"), F.lit(CELLS)).alias("at"), (F.col("id") % shards).cast("int").alias("shard")
+        F.pmod(F.xxhash64("id"), F.lit(CELLS)).alias("at"), F.expr(f"cast(id div {PLACES} as int)").alias("shard")
     )
     gathered = loads.unionByName(places, allowMissingColumns=True).agg(
         F.expr("sort_array(collect_list(if(cell is null, null, struct(-bytes as less, cell, bytes)))) as cells"),
