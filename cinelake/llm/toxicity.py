@@ -29,7 +29,7 @@ LABELLED = 4000  # texts of each class, at most, that the models learn from
 ORDER = 5  # letters, the predicted one included
 DISCOUNT = 1.5
 PASSAGES = (1, 8)  # words
-REMEMBERED = 500_000  # words or letter sequences that a task keeps
+REMEMBERED = 200_000  # words or letter sequences that a task keeps
 
 
 def grams(word: bytes) -> list[str]:
