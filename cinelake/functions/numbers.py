@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_TEXT = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 MASK32 = 0xFFFFFFFF
 
 
@@ -28,14 +29,31 @@ def to_real(col: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
-def implied_decimal(col: str | Column, fmt: str) -> Column:
-    """Text with an implied decimal point, as a COBOL-style picture gives it.
+def implied_decimal(col: str | Column, fmt: str | Column) -> Column:
+    """Text with an implied decimal point, as a COBOL-style picture gives it: exact, as decimal(38,12).
 
-    Each ``9`` after ``V`` in ``fmt`` is one decimal place: ``4567`` with
-    ``99V99`` is 45.67.
+    Each ``9`` after the first ``V`` in ``fmt`` is one decimal place: ``4567``
+    with ``99V99`` is 45.67.  A point or exponent in the text counts too.  Null
+    where the text is no number or its value does not fit.
     """
-    places = fmt.upper().split("V", 1)[1].count("9") if "V" in fmt.upper() else 0
-    return (_c(col).try_cast("decimal(38,0)") / F.lit(10**places)).cast(f"decimal(38,{places})")
+    text, fmt = _c(col), F.lit(fmt) if isinstance(fmt, str) else fmt
+    part = lambda i: F.regexp_extract(text, r"\A([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z", i)
+    after = F.when(F.contains(fmt, F.lit("V")), F.regexp_replace(fmt, r"\A[^V]*V", "")).otherwise(F.when(fmt.isNotNull(), ""))
+    places = F.length(F.regexp_replace(after, "[^9]", ""))
+    digits = F.regexp_replace(F.concat(part(2), part(3)), r"\A0+", "")
+    kept = F.regexp_replace(digits, r"0+\z", "")
+    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("decimal(38,0)"))
+    # The value is ``kept`` times ten to this power.
+    power = exponent - F.length(part(3)) - places + F.length(digits) - F.length(kept)
+    zeros = F.least(F.greatest(power + 12, F.lit(0)), F.lit(38)).cast("int")
+    value = F.concat(F.repeat(F.lit("0"), F.lit(13)), kept, F.repeat(F.lit("0"), zeros))
+    plain = F.concat(part(1), F.substr(value, F.lit(1), F.length(value) - 12), F.lit("."), F.right(value, F.lit(12)))
+    return (
+        F.when(~text.rlike(NUMBER) | places.isNull(), None)
+        .when(kept == "", F.lit(0))
+        .when((power >= -12) & (F.length(kept) + power <= 26), plain.try_cast("decimal(38,12)"))
+        .cast("decimal(38,12)")
+    )
 
 
 def hex32(col: str | Column) -> Column:
@@ -49,6 +67,13 @@ def from_hex(col: str | Column) -> Column:
     return F.when(c.rlike(r"\A-?[0-9A-Fa-f]+\z"), F.conv(c, 16, -10).try_cast("long"))
 
 
+def hex_int(col: str | Column) -> Column:
+    """Hex text with an optional sign to a 32-bit integer; null when it is not hex or out of range."""
+    digits = F.regexp_extract(_c(col), r"\A[+-]?0*([0-9A-Fa-f]{1,8})\z", 1)
+    size = F.conv(F.when(digits != "", digits), 16, 10).cast("long")
+    return F.when(_c(col).startswith("-"), -size).otherwise(size).try_cast("int")
+
+
 def digit_char(col: str | Column) -> Column:
     """The digit character of 0-9; null otherwise."""
     c = _c(col)

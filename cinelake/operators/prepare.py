@@ -267,30 +267,29 @@ def calendar_columns(df: DataFrame, col: str, parts: Sequence[str] = CALENDAR_PA
     return _with(df, {prefix + p: exprs[p] for p in parts})
 
 
-_ADD_UNITS = {"yyyy": "YEAR", "MM": "MONTH", "dd": "DAY", "HH": "HOUR", "mm": "MINUTE", "ss": "SECOND", "SSS": "MILLISECOND"}
-
-
 def shift_dates(
     df: DataFrame, col: str, unit: str, add: int | None = None, set: int | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Move an instant by ``add`` units (month ends clamp), or set one field.
 
-    Units are ``yyyy MM dd HH mm ss SSS``.  Setting works on the UTC calendar;
-    an impossible day after setting the month or year rolls forward.
+    Units are ``yyyy MM dd HH mm ss SSS``.  Both work on the UTC calendar; an
+    impossible day after setting the month or year rolls forward.
     """
     out = out or col
     c = F.col(col)
-    if add is not None:
-        return _with(df, {out: F.timestamp_add(_ADD_UNITS[unit], F.lit(add), c)})
-    if set is None:
+    if add is None and set is None:
         raise ValueError("give add or set")
     micros = F.unix_micros(c)
     secs = F.floor(micros / 1_000_000)
     d = D.utc_date_of_seconds(secs)
     sod = D.second_of_day(secs)
     frac = F.pmod(micros, F.lit(1_000_000))
-    if unit == "yyyy":
+    if add is not None:
+        if unit in _UNIT_MICROS:  # a UTC day always has 24 hours
+            return _with(df, {out: F.timestamp_micros(micros + F.lit(add * _UNIT_MICROS[unit]))})
+        nd = F.add_months(d, add * {"yyyy": 12, "MM": 1}[unit])
+    elif unit == "yyyy":
         nd = F.date_add(F.make_date(F.lit(set), F.month(d), F.lit(1)), F.dayofmonth(d) - 1)
     elif unit == "MM":
         nd = D.set_month_rolling(d, set)

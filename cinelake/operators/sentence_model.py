@@ -10,7 +10,7 @@ Any fitted ``PipelineModel`` that reads a ``sentence`` column and writes a
 ``prediction`` column can be used, e.g. one trained elsewhere and loaded with
 ``PipelineModel.load``.  Without labelled sentences at hand,
 ``fit_sentence_model`` trains one by distant supervision: the word-list class
-of every distinct sentence is the label, and the network generalises from the
+of each distinct sentence is the label, and the network generalises from the
 listed words to the words they appear with.
 
 Everything runs as Spark jobs.  Training is Spark ML's L-BFGS, one tree
@@ -40,6 +40,7 @@ CLASSES = 5
 MAX_ITER = 20
 SEED = 20240101
 ROWS_PER_PARTITION = 8192
+TRAINING_SENTENCES = 50_000
 
 
 def sentence_pipeline(
@@ -61,16 +62,16 @@ def sentence_pipeline(
     )
 
 
-def labelled_sentences(sentence_rows: DataFrame) -> DataFrame:
+def labelled_sentences(sentence_rows: DataFrame, most: int = TRAINING_SENTENCES) -> DataFrame:
     """(sentence, label): one row per distinct sentence text with its class as a double.
 
     Repeated sentences (reposts, stock phrases) carry the same class, so one
-    copy each keeps heavy repeats from dominating the fit.
+    copy each keeps heavy repeats from dominating the fit.  At most ``most``
+    sentences are returned, chosen by a hash, so the choice is repeatable and
+    training does not grow with the posts.
     """
-    return (
-        sentence_rows.select("sentence", F.col("sentence_class").cast("double").alias("label"))
-        .dropDuplicates(["sentence"])
-    )
+    distinct = sentence_rows.select("sentence", F.col("sentence_class").cast("double").alias("label")).distinct()
+    return distinct.orderBy(F.xxhash64("sentence"), "sentence").limit(most)
 
 
 def fit_sentence_model(
@@ -84,11 +85,13 @@ def fit_sentence_model(
     coalescing goes by, and there are at least as many as the cluster has
     cores, so every core shares each gradient pass.
     """
-    data = training.select("sentence", "label")
+    data = training.select("sentence", "label").persist()
     rows = data.count()
     cores = training.sparkSession.sparkContext.defaultParallelism
     parts = max(cores, math.ceil(rows / rows_per_partition))
-    return sentence_pipeline(**params).fit(data.repartition(parts))
+    model = sentence_pipeline(**params).fit(data.repartition(parts))
+    data.unpersist()
+    return model
 
 
 def sentence_predictions(df: DataFrame, key: str, text: str, model: PipelineModel) -> DataFrame:

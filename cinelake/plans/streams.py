@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake import storage, tables
-from cinelake.operators import sentiment
 from cinelake.plans import posts as _posts
 from cinelake.streaming import capture
 
@@ -56,7 +55,7 @@ def _read_scored(spark: SparkSession, sink: str) -> DataFrame:
 def stream_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """(text, score) documents written by the streaming sentiment job, one per delivery."""
     run = storage.run_dir(spark, "post-sentiment")
-    lex = sentiment.Lexicon(tables.load(spark, data_dir, "lexicon"))
+    lex = tables.load(spark, data_dir, "lexicon")
     _run(capture.post_sentiment(_post_stream(spark, data_dir), lex, f"{run}/out", f"{run}/checkpoint", trigger=DRAIN))
     return _read_scored(spark, f"{run}/out")
 
@@ -75,7 +74,7 @@ def score_archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(capture.archive_tracked_posts(
         _post_stream(spark, data_dir), archive, f"{run}/archive-checkpoint", fmt="text", trigger=DRAIN
     ))
-    lex = sentiment.Lexicon(tables.load(spark, data_dir, "lexicon"))
+    lex = tables.load(spark, data_dir, "lexicon")
     lines = capture.read_text_stream(spark, archive)
     _run(capture.score_lines(lines, lex, f"{run}/out", f"{run}/checkpoint", trigger=DRAIN))
     return _read_scored(spark, f"{run}/out")

@@ -20,13 +20,14 @@ WORKOUT_SCHEMA = (
     "`_id` string, idUser string, idSport string, start string, `end` string, "
     "calories bigint, distance bigint, averageHeartRate bigint"
 )
-ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T"
+ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+(Z|[+-][0-9]{2}:?[0-9]{2})\z"  # without a zone it is no instant
 
 
 def is_json_object(doc: str | Column) -> Column:
-    """True when the text is a valid JSON object."""
+    """True when the text is one valid JSON object and nothing else."""
     c = F.col(doc) if isinstance(doc, str) else doc
-    return F.json_object_keys(c).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1  # the parser ignores what follows an object
+    return F.json_object_keys(c).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def store_instant(raw: Column) -> Column:

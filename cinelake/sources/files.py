@@ -7,6 +7,7 @@ system; writers produce one part file per partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -29,6 +30,8 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).text(path)
 
 
+FILE_ROWS = 1_000_000  # a file whose values hold line breaks is read by one task
+
 # CSV options that keep every value as written: no trimming on either side,
 # empty strings written quoted, and nulls written as the marker \N so that an
 # empty string and a null stay different after a round trip.
@@ -42,9 +45,18 @@ _CSV_EXACT = {
 }
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = ",") -> None:
-    """Write CSV with a header line, preserving white space, case, empties and nulls."""
-    df.write.mode(mode).options(**_CSV_EXACT).option("header", "true").option("sep", sep).csv(path)
+    """Write CSV with a header line, preserving white space, line breaks, case, empties and nulls.
+
+    Text that looks like the null marker gets one more backslash, which
+    :func:`read_csv` takes away.
+    """
+    escaped = {c: F.when(F.col(c).rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _texts(df)}
+    df.withColumns(escaped).write.option("maxRecordsPerFile", FILE_ROWS).mode(mode).options(**_CSV_EXACT).option("header", "true").option("sep", sep).csv(path)
 
 
 def read_csv(
@@ -59,6 +71,7 @@ def read_csv(
     reader = (
         spark.read.options(**{k: v for k, v in _CSV_EXACT.items() if k != "emptyValue"})
         .option("emptyValue", "")
+        .option("multiLine", "true")
         .option("header", str(header).lower())
         .option("sep", sep)
     )
@@ -66,7 +79,10 @@ def read_csv(
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", str(infer).lower())
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.withColumns(
+        {c: F.when(F.col(c).rlike(r"\A\\{2,}N\z"), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c)) for c in _texts(df)}
+    )
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

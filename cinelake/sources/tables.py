@@ -14,9 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.storage import list_dirs
+from cinelake.storage import list_dirs, path_exists
 
-_DONE = "_SUCCESS"
+_DONE = "_SUCCESS"  # Spark writes it last, so a version that failed half-way has none
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
@@ -28,9 +28,9 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest version of the table at ``root`` (None when there is none)."""
-    versions = [d for d in list_dirs(spark, root) if d.startswith("v=")]
-    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+    """Folder of the newest complete version of the table at ``root`` (None when there is none)."""
+    versions = (f"{root.rstrip('/')}/{d}" for d in reversed(list_dirs(spark, root)) if d.startswith("v="))
+    return next((v for v in versions if path_exists(spark, f"{v}/{_DONE}")), None)
 
 
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

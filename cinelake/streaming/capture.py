@@ -116,8 +116,12 @@ def distinct_posts(
     return _start(writer, trigger, None)
 
 
-def _batch_writer(sink_dir: str, fmt: str = "json"):
+def _batch_writer(sink_dir: str, fmt: str = "json", lexicon: DataFrame | None = None):
+    """Write each batch to its own folder; with a lexicon, each row with its text's score."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        if lexicon is not None:
+            batch = sentiment.with_scores(batch, "text", lexicon).select("text", "score")
         batch.write.mode("overwrite").format(fmt).save(f"{sink_dir.rstrip('/')}/batch={batch_id}")
 
     return write
@@ -125,7 +129,7 @@ def _batch_writer(sink_dir: str, fmt: str = "json"):
 
 def post_sentiment(
     posts: DataFrame,
-    lexicon: sentiment.Lexicon,
+    lexicon: DataFrame,
     sink_dir: str,
     checkpoint: str,
     trigger: Mapping = TEN_SECONDS,
@@ -135,23 +139,21 @@ def post_sentiment(
     Each delivery is its own record (equal texts included).  Batch ``n`` is
     written to ``batch=n`` in overwrite mode, so a replay replaces its output.
     """
-    scored = posts.select("text", sentiment.text_score("text", lexicon).alias("score"))
-    writer = scored.writeStream.foreachBatch(_batch_writer(sink_dir)).option("checkpointLocation", checkpoint)
+    sink = _batch_writer(sink_dir, lexicon=lexicon)
+    writer = posts.select("text").writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, trigger, None)
 
 
 def score_lines(
     lines: DataFrame,
-    lexicon: sentiment.Lexicon,
+    lexicon: DataFrame,
     sink_dir: str,
     checkpoint: str,
     trigger: Mapping = TEN_SECONDS,
 ) -> StreamingQuery:
     """Score each arriving text line and append (text, score) documents per batch."""
-    scored = lines.select(
-        F.col("value").alias("text"), sentiment.text_score("value", lexicon).alias("score")
-    )
-    writer = scored.writeStream.foreachBatch(_batch_writer(sink_dir)).option("checkpointLocation", checkpoint)
+    sink = _batch_writer(sink_dir, lexicon=lexicon)
+    writer = lines.select(F.col("value").alias("text")).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, trigger, None)
 
 

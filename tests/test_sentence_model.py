@@ -14,7 +14,7 @@ from cinelake.plans import posts
 
 def _labelled(spark, data_dir):
     distinct = tables.load(spark, data_dir, "posts").select("post_id", "text").dropDuplicates(["post_id"])
-    lex = sentiment.Lexicon(tables.load(spark, data_dir, "lexicon"))
+    lex = tables.load(spark, data_dir, "lexicon")
     rows = sentiment.sentence_rows(distinct, "post_id", "text", lex)
     return sentence_model.labelled_sentences(rows)
 

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cinelake.operators import sentiment
 from cinelake.streaming import capture
 
 DRAIN = {"availableNow": True}
@@ -50,15 +49,26 @@ def test_dedup_across_restart(spark, tmp_dir):
 
 def test_sentiment_stream_equals_batch(spark, tmp_dir):
     # A made-up word list for the test.
-    lex = sentiment.Lexicon(spark.createDataFrame([("good", 1, "en"), ("bad", -2, "en")], "word string, polarity int, lang string"))
+    lex = spark.createDataFrame(
+        [("good", 1, "en"), ("bad", -2, "en")] + [(f"word{i}", 1, "en") for i in range(25_000)],
+        "word string, polarity int, lang string",
+    )
     rows = [_post(1, "good. bad"), _post(2, ""), _post(3, None), _post(4, "good good"), _post(4, "good good")]
     src, out, ck = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck"
     _write(spark, rows, src)
     _run(capture.post_sentiment(capture.read_post_stream(spark, src, SCHEMA), lex, out, ck, trigger=DRAIN))
     got = sorted(((r.text or "~"), r.score) for r in spark.read.schema("text string, score double").json(out).collect())
-    batch = spark.createDataFrame(rows, SCHEMA).select("text", sentiment.text_score("text", lex).alias("score"))
-    want = sorted(((r.text or "~"), r.score) for r in batch.collect())
-    assert got == want and len(got) == 5
+    assert got == [("good good", 4.0)] * 2 + [("good. bad", (3 * 4 + 0 * 3) / 7), ("~", None), ("~", None)]
+
+
+def test_lines_are_scored_with_a_long_word_list(spark, tmp_dir):
+    # A made-up word list for the test.
+    lex = spark.createDataFrame([(f"word{i}", 1, "en") for i in range(25_000)], "word string, polarity int, lang string")
+    spark.createDataFrame([("word7 word9",), ("",), ("",), ("x",)], "value string").write.text(f"{tmp_dir}/in")
+    lines = capture.read_text_stream(spark, f"{tmp_dir}/in")
+    _run(capture.score_lines(lines, lex, f"{tmp_dir}/out", f"{tmp_dir}/ck", trigger=DRAIN))
+    found = spark.read.schema("text string, score double").json(f"{tmp_dir}/out").collect()
+    assert sorted((r.text, r.score or 0) for r in found) == [("", 0), ("", 0), ("word7 word9", 4.0), ("x", 2.0)]
 
 
 def test_hourly_counts_include_open_windows(spark, tmp_dir):
@@ -68,7 +78,8 @@ def test_hourly_counts_include_open_windows(spark, tmp_dir):
     _write(spark, [_post(5, "#PlanMovilidad", 20)], src)
     _run(capture.tracked_per_hour(capture.read_post_stream(spark, src, SCHEMA), out, ck, trigger=DRAIN))
     rows = capture.latest_per_window(spark, out).collect()
-    assert [(r.window_start.hour, r.n_posts) for r in rows] == [(10, 3)] or [r.n_posts for r in rows] == [3]
+    start = dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc)
+    assert [(r.window_start.timestamp(), r.n_posts) for r in rows] == [(start.timestamp(), 3)]
 
 
 def test_hourly_counts_append_mode_emits_closed_windows(spark, tmp_dir):
