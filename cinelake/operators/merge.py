@@ -9,93 +9,112 @@ key are always inserted and target rows with a null key are never updated.
 When several distinct source rows share a key that matches a target row, the
 update is ambiguous and the job fails at execution time through
 ``raise_error``, before anything is written.
+
+``on`` and ``columns`` list the names that both sides share, or map target
+names to source names.  ``extra`` gives target columns a value of their own,
+such as a load time.  Filters and extra values name columns as ``source.x``
+or, where a target row exists, ``target.x``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Names = Iterable[str] | Mapping[str, str]
+
+
+def _mapping(names: Names) -> dict[str, str]:
+    """Target names with their source names."""
+    return dict(names) if isinstance(names, Mapping) else {name: name for name in names}
+
+
+def _keyed(rows: DataFrame, side: str, keys: Iterable[str]) -> tuple[DataFrame, list[str]]:
+    """Whole rows as the struct ``side``, with their keys beside it, and the names of these."""
+    named = {f"key_{i}": F.col(f"`{key}`") for i, key in enumerate(keys)}
+    return rows.select(F.struct("*").alias(side), *(c.alias(n) for n, c in named.items())), list(named)
+
+
+def _unmapped(target: DataFrame, keys: Iterable[str], extra: Mapping[str, Column]) -> list[str]:
+    return [c for c in target.columns if c not in keys and c not in extra]
+
 
-def _keys_not_null(keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+def _new_rows(
+    target: DataFrame, source: DataFrame, on: Names, columns: Names | None,
+    extra: Mapping[str, Column] | None, where: Column | None,
+) -> DataFrame:
+    """Source rows without a match, in the target's columns."""
+    keys, extra = _mapping(on), extra or {}
+    taken = keys | _mapping(_unmapped(target, keys, extra) if columns is None else columns)
+    rows, names = _keyed(source, "source", keys.values())
+    known = _keyed(target, "target", keys)[0].select(names).dropna().distinct()
+    rows = rows.join(known, names, "left_anti")
+    if where is not None:
+        rows = rows.where(where)
 
+    def value(name: str) -> Column:
+        if name in extra:
+            return extra[name]
+        return F.col("source").getField(taken[name]) if name in taken else F.lit(None)
 
-def merge_insert(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Target rows unchanged plus source rows whose key is null or absent from the target."""
-    on = list(on)
-    target_keys = target.where(_keys_not_null(on)).select(*on).distinct()
-    new_rows = source.join(target_keys, on, "left_anti")
-    return target.unionByName(new_rows.select(*target.columns))
+    return rows.select([value(f.name).cast(f.dataType).alias(f.name) for f in target.schema])
 
 
-def _keyed_source(source: DataFrame, on: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per non-null source key: its row count and (when single) its values."""
-    return (
-        source.where(_keys_not_null(on))
-        .groupBy(*on)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max(F.struct(*[F.col(v) for v in values])).alias("_v"),
-        )
-    )
+def merge_insert(
+    target: DataFrame, source: DataFrame, on: Names, columns: Names | None = None,
+    extra: Mapping[str, Column] | None = None, where: Column | None = None,
+) -> DataFrame:
+    """Target rows unchanged plus source rows whose key is null or absent from the target.
+
+    ``where`` limits the rows that are inserted.  Target columns that are
+    neither in ``columns`` (all, unless given) nor in ``extra`` are null in them.
+    """
+    return target.unionByName(_new_rows(target, source, on, columns, extra, where))
 
 
 def merge_update(
-    target: DataFrame,
-    source: DataFrame,
-    on: Sequence[str],
-    columns: Sequence[str] | None = None,
-    where: Column | None = None,
+    target: DataFrame, source: DataFrame, on: Names, columns: Names | None = None,
+    extra: Mapping[str, Column] | None = None, where: Column | None = None,
 ) -> DataFrame:
-    """Every target row, with ``columns`` taken from the matching source row.
+    """Every target row, with ``columns`` (all, unless given) taken from the matching source row.
 
-    A null source value overwrites.  ``where`` (over target columns) limits the
-    rows that may be updated.  Fails when a matched key has several distinct
-    source rows.  The source should already be free of exact duplicates.
+    A null source value overwrites.  ``where`` limits the rows that are
+    updated.  Fails when several source rows match a target row, whether or not
+    the filter accepts them, so the source should be free of exact duplicates.
     """
-    on = list(on)
-    values = list(columns) if columns is not None else [c for c in target.columns if c not in on]
-    keyed = _keyed_source(source, on, values)
-    joined = target.join(keyed, on, "left")
-    matched = F.col("_n").isNotNull()
-    if where is not None:
-        matched = matched & F.coalesce(where, F.lit(False))
-    ambiguous = matched & (F.col("_n") > 1)
-    out = []
-    for c in target.columns:
-        if c in values:
-            expr = (
-                F.when(ambiguous, F.raise_error(F.lit("several source rows match one target row")))
-                .when(matched, F.col(f"_v.{c}"))
-                .otherwise(F.col(c))
-                .cast(target.schema[c].dataType)
-            )
-            out.append(expr.alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(out)
+    keys, extra = _mapping(on), extra or {}
+    taken = _mapping(_unmapped(target, keys, extra) if columns is None else columns)
+    rows, names = _keyed(source, "source", keys.values())
+    found = rows.dropna(subset=names).groupBy(names).agg(F.count("*").alias("matches"), F.first("source").alias("source"))
+    joined = _keyed(target, "target", keys)[0].join(found, names, "left")
+    chosen = F.col("matches").isNotNull() & (F.lit(True) if where is None else F.coalesce(where, F.lit(False)))
+    several = F.raise_error(F.lit("several source rows match one target row"))
+
+    def value(name: str) -> Column:
+        old = F.col("target").getField(name)
+        if name not in taken and name not in extra:
+            return old
+        new = extra[name] if name in extra else F.col("source").getField(taken[name])
+        return F.when(F.col("matches") > 1, several).when(chosen, new).otherwise(old)
+
+    return joined.select([value(f.name).cast(f.dataType).alias(f.name) for f in target.schema])
 
 
 def merge_upsert(
-    target: DataFrame,
-    source: DataFrame,
-    on: Sequence[str],
-    update: bool = True,
-    insert: bool = True,
+    target: DataFrame, source: DataFrame, on: Names, columns: Names | None = None,
+    update: bool = True, insert: bool = True,
+    update_extra: Mapping[str, Column] | None = None, insert_extra: Mapping[str, Column] | None = None,
+    update_where: Column | None = None, insert_where: Column | None = None,
 ) -> DataFrame:
     """Update matched target rows and insert unmatched source rows, against one snapshot.
 
-    Inserted rows are not matched against each other.  With neither clause the
-    target is returned unchanged.
+    Each clause has its own filter and extra values.  Inserted rows are not
+    matched against each other.  With neither clause the target is returned
+    unchanged.
     """
-    on = list(on)
-    base = merge_update(target, source, on) if update else target
+    merged = merge_update(target, source, on, columns, update_extra, update_where) if update else target
     if not insert:
-        return base
-    target_keys = target.where(_keys_not_null(on)).select(*on).distinct()
-    new_rows = source.join(target_keys, on, "left_anti").select(*target.columns)
-    return base.unionByName(new_rows)
+        return merged
+    return merged.unionByName(_new_rows(target, source, on, columns, insert_extra, insert_where))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import tables
 from cinelake.functions import dates as D
 from cinelake.functions import text as T
+from cinelake.operators import merge
+from cinelake.plans import loads
+from cinelake.sources import tables as versioned
 
 BLOCKBUSTER = 3  # the film whose genre mask the others are compared with
 GENRE_BITS = (1 << len(tables.GENRES)) - 1
@@ -100,6 +105,33 @@ def genre_bitmask(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CATALOGUE_COLUMNS = ["title", "release_date", "imdb_url", *tables.GENRES]
+
+
+def merge_catalogue(movies: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Films with known genres updated, and new films with any genre added; ``load_note`` tells which.
+
+    Video release dates are not taken from the catalogue.
+    """
+    flags = [F.col(f"source.{g}") != 0 for g in tables.GENRES]
+    return merge.merge_upsert(
+        movies, catalogue.distinct(), ["id_movie"], CATALOGUE_COLUMNS,
+        update_extra={"load_note": F.lit("updated")}, update_where=F.col("source.unknown") == 0,
+        insert_extra={"load_note": F.lit("inserted")}, insert_where=reduce(Column.__or__, flags),
+    )
+
+
+def merge_film_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies after merging the delivered film catalogue, with a note on what changed."""
+    movies = _movies(spark, data_dir).withColumn("load_note", F.lit(None).cast("string"))
+    return merge_catalogue(movies, loads.load_movies_file(spark, data_dir))
+
+
+def merge_film_catalogue_job(spark: SparkSession, data_dir: str, movies_root: str) -> str:
+    """Write the merged films as the next version of the table at ``movies_root``."""
+    return versioned.write_version(merge_film_catalogue(spark, data_dir), movies_root)
+
+
 # --------------------------------------------------------- reference SQL (DuckDB)
 
 _RELEASE = """
@@ -155,3 +187,18 @@ SELECT id_movie, genre_mask, genre_mask & (SELECT ref FROM r) AS shared,
        xor(genre_mask, (SELECT ref FROM r)) AS differing, (~genre_mask) & {GENRE_BITS} AS missing
 FROM m
 """
+
+_CHANGED = "s.id_movie IS NOT NULL AND s.unknown = 0"
+_MERGED = {c: f"CASE WHEN {_CHANGED} THEN s.{c} ELSE t.{c} END AS {c}" for c in CATALOGUE_COLUMNS}
+
+MERGE_FILM_CATALOGUE_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({loads.LOAD_MOVIES_FILE_SQL}))
+SELECT t.id_movie, {_MERGED["title"]}, {_MERGED["release_date"]}, t.video_release_date, {_MERGED["imdb_url"]},
+       {", ".join(_MERGED[g] for g in tables.GENRES)}, CASE WHEN {_CHANGED} THEN 'updated' END AS load_note
+FROM movies t LEFT JOIN s ON s.id_movie = t.id_movie
+UNION ALL
+SELECT id_movie, title, release_date, NULL, imdb_url, {", ".join(tables.GENRES)}, 'inserted'
+FROM s
+WHERE ({" OR ".join(f"{g} <> 0" for g in tables.GENRES)})
+  AND (id_movie IS NULL OR NOT EXISTS (SELECT 1 FROM movies t WHERE t.id_movie = s.id_movie))
+"""

@@ -210,6 +210,22 @@ def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each monthly cohort of new raters, the share that rates in each later month (UTC)."""
+    month = F.trunc(D.utc_date_of_seconds("time_stamp"), "month").alias("month")
+    known = _ratings(spark, data_dir).where("id_user is not null and time_stamp > 0")
+    active = known.select("id_user", month).distinct()
+    first = active.groupBy("id_user").agg(F.min("month").alias("cohort_month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.join(first, "id_user").groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count("*").alias("n_active")
+    )
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("n_raters"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "n_raters", "n_active", (F.col("n_active") / F.col("n_raters")).alias("retention")
+    )
+
+
 # ------------------------------------------------------------------ data quality
 
 
@@ -483,6 +499,16 @@ SELECT CAST(date_trunc('month', make_timestamp(time_stamp * 1000000)) AS DATE) A
 FROM ratings GROUP BY 1
 """
 
+RATER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT id_user, date_trunc('month', make_timestamp(time_stamp * 1000000)) AS month
+           FROM ratings WHERE id_user IS NOT NULL AND time_stamp > 0),
+c AS (SELECT *, min(month) OVER (PARTITION BY id_user) AS cohort FROM a),
+n AS (SELECT cohort, count(DISTINCT id_user) AS n_raters FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       n_raters, count(*) AS n_active, count(*) / n_raters AS retention
+FROM c JOIN n USING (cohort) GROUP BY cohort, month, n_raters
+"""
+
 ORPHAN_RATINGS_SQL = """
 SELECT r.id_user, r.id_movie, r.rating, r.time_stamp,
        (r.id_user IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raters u WHERE u.id_user = r.id_user)) AS missing_user,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake import tables
@@ -119,6 +119,36 @@ def derive_workout_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LOCAL_ZONE = "Europe/Madrid"
+
+
+def rest_gaps(workouts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each athlete's rest before every workout, as elapsed time and by the clocks of ``zone``.
+
+    The clock difference ignores that clocks change in spring and autumn.
+    Whole hours and days, truncated toward zero; overlaps are negative.
+    """
+    columns = ["id_user", "workout_id", "start_at", "end_at"]
+    known = workouts.where("id_user is not null and end_at >= start_at").select(columns).distinct()
+    before = Window.partitionBy("id_user").orderBy("start_at", "end_at", "workout_id")
+
+    def hours(start: Column, end: Column, n: int) -> Column:
+        gap = F.unix_micros(end) - F.unix_micros(start)
+        return F.call_function("div", gap, F.lit(n * 3_600_000_000))
+
+    previous, start = F.col("previous_end"), F.col("start_at")
+    clocks = F.from_utc_timestamp(previous, zone), F.from_utc_timestamp(start, zone)
+    return known.withColumn("previous_end", F.lag("end_at").over(before)).select(
+        *columns, "previous_end", hours(previous, start, 1).alias("elapsed_hours"),
+        hours(*clocks, 1).alias("clock_hours"), hours(*clocks, 24).alias("clock_days"),
+    )
+
+
+def workout_rest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rest between each athlete's consecutive workouts."""
+    return rest_gaps(workouts(spark, data_dir))
+
+
 # --------------------------------------------------------- reference SQL (DuckDB)
 
 _INSTANT = """CASE json_type(doc, '$.{f}')
@@ -190,3 +220,15 @@ SELECT workout_id, ms AS duration_ms, CAST(trunc(ms / 60000.0) AS BIGINT) AS min
        CASE WHEN calories > 0 THEN ln(calories) END AS log_calories
 FROM d
 """
+
+WORKOUT_REST_GAPS_SQL = "WITH " + _WORKOUTS + f"""
+, d AS (SELECT DISTINCT id_user, workout_id, start_at, end_at FROM w WHERE id_user IS NOT NULL AND end_at >= start_at),
+g AS (SELECT *, lag(end_at) OVER (PARTITION BY id_user ORDER BY start_at, end_at, workout_id NULLS FIRST) AS previous_end
+      FROM d),
+c AS (SELECT *, epoch_us(start_at) - epoch_us(previous_end) AS elapsed,
+             epoch_us(start_at AT TIME ZONE 'UTC' AT TIME ZONE '{LOCAL_ZONE}')
+               - epoch_us(previous_end AT TIME ZONE 'UTC' AT TIME ZONE '{LOCAL_ZONE}') AS clock FROM g)
+SELECT id_user, workout_id, start_at, end_at, previous_end, elapsed // 3600000000 AS elapsed_hours,
+       clock // 3600000000 AS clock_hours, clock // 86400000000 AS clock_days
+FROM c
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.operators import merge
 
@@ -64,3 +65,28 @@ def test_ambiguous_source_fails(spark):
     # Duplicates of an unmatched key are simply inserted.
     s2 = spark.createDataFrame([(5, "x"), (5, "y")], SCHEMA)
     assert _rows(merge.merge_upsert(t, s2, ["k"])) == Counter([(1, "a"), (5, "x"), (5, "y")])
+
+
+def test_names_filters_and_extra_values(spark):
+    target = spark.createDataFrame([(1, "a", None), (2, "b", None), (None, "n", None)], "k bigint, v string, note string")
+    source = spark.createDataFrame(
+        [(1, "A", True), (2, "B", False), (3, "C", True), (4, "D", False), (None, None, True)],
+        "code bigint, label string, ready boolean",
+    )
+    clause = {"on": {"k": "code"}, "columns": {"v": "label"}}
+    ready, old = F.col("source.ready"), F.concat(F.lit("was "), F.col("target.v"))
+
+    def rows(df):
+        assert df.columns == target.columns
+        return Counter(map(tuple, df.collect()))
+
+    updated = [(1, "A", "was a"), (2, "b", None), (None, "n", None)]
+    inserted = [(3, "C", "new"), (None, None, "new")]
+    assert rows(merge.merge_update(target, source, **clause, extra={"note": old}, where=ready)) == Counter(updated)
+    found = merge.merge_insert(target, source, **clause, extra={"note": F.lit("new")}, where=ready)
+    assert rows(found) == rows(target) + Counter(inserted)
+    found = merge.merge_upsert(
+        target, source, **clause, update_extra={"note": old}, update_where=ready,
+        insert_extra={"note": F.lit("new")}, insert_where=ready,
+    )
+    assert rows(found) == Counter(updated + inserted)
