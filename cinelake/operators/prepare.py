@@ -44,6 +44,8 @@ def _clean_step(c: Column, step) -> Column:
         return F.lower(c)
     if name == "fold_accents":
         return T.fold_accents(c)
+    if name == "escape_xml":
+        return T.xml_escape(c)
     if name == "pad":
         _, pad, align = step
         return T.trim_pad(c, pad, align)
@@ -54,7 +56,7 @@ def _clean_step(c: Column, step) -> Column:
 
 
 def clean_text(df: DataFrame, rules: Mapping[str, Sequence]) -> DataFrame:
-    """Apply cleaning steps in order to each named column (trim, case, replace, fold)."""
+    """Apply cleaning steps in order to each named column (trim, case, replace, fold, XML escapes)."""
     out = {}
     for col, steps in rules.items():
         c = F.col(col)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import storage, tables
 from cinelake.functions import text as T
-from cinelake.operators import merge, relational
+from cinelake.operators import merge, prepare, relational
 from cinelake.sources import constraints, delimited, files
 from cinelake.sources import tables as versioned
 
@@ -16,6 +18,21 @@ RATER_COLUMNS = ["id_user", "age", "gender", "occupation", "zip_code"]
 RATER_KEY = ["id_user"]
 RATER_NOT_NULL = ["age", "gender", "occupation", "zip_code"]
 RATER_MAX_LENGTHS = {"gender": 1, "occupation": 13, "zip_code": 5}
+# How the text columns of each table are cleaned for export.  Links are not folded, so that they stay valid.
+EXPORT_RULES = {
+    "raters": {
+        "gender": ["trim", "fold_accents", "upper", "escape_xml"],
+        "occupation": ["trim", "fold_accents", "lower", "escape_xml"],
+        "zip_code": ["trim", "fold_accents", "escape_xml"],
+    },
+    "movies": {
+        "title": ["trim", "fold_accents", "escape_xml"],
+        "release_date": ["trim", "fold_accents", "escape_xml"],
+        "video_release_date": ["trim", "fold_accents", "escape_xml"],
+        "imdb_url": ["trim", "escape_xml"],
+    },
+}
+TABLE_KEYS = {"raters": "id_user", "movies": "id_movie"}
 
 
 def _raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +114,26 @@ def insert_selected_columns_job(raters: DataFrame, target: str, mode: str = "app
     return out
 
 
+def prepare_rater_text(
+    spark: SparkSession, data_dir: str, rules: dict[str, dict[str, list]] = EXPORT_RULES
+) -> DataFrame:
+    """Every text value of raters and movies, cleaned for export by the rules of its column."""
+    parts = []
+    for table, steps in rules.items():
+        cleaned = prepare.clean_text(tables.load(spark, data_dir, table), steps)
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("clean_text")) for c in steps])
+        parts.append(cleaned.select(F.lit(table).alias("table_name"), F.col(TABLE_KEYS[table]).alias("row_id"), F.inline(values)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def prepare_rater_text_job(
+    spark: SparkSession, data_dir: str, target: str, rules: dict[str, dict[str, list]] = EXPORT_RULES
+) -> None:
+    """Write the cleaned tables, with all their columns, to folders of their names under ``target``."""
+    for table, steps in rules.items():
+        prepare.clean_text(tables.load(spark, data_dir, table), steps).write.parquet(f"{target}/{table}")
+
+
 # ------------------------------------------------------------------------ merges
 
 
@@ -213,3 +250,25 @@ UNION ALL
 SELECT s.* FROM s
 WHERE s.id_user IS NULL OR NOT EXISTS (SELECT 1 FROM raters t WHERE t.id_user = s.id_user)
 """
+
+_STEPS = {
+    "trim": _TRIM,
+    "fold_accents": "translate(replace(replace({c}, 'Æ', 'AE'), 'æ', 'ae'), '" + T.FOLD_FROM + "', '" + T.FOLD_TO + "')",
+    "upper": "upper({c})",
+    "lower": "lower({c})",
+    "escape_xml": """CASE WHEN starts_with({c}, '<![CDATA[') AND ends_with({c}, ']]>') THEN {c}
+        ELSE replace(replace(replace(replace(replace({c}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+                     '''', '&apos;'), '"', '&quot;') END""",
+}
+
+
+def _cleaned_sql(column: str, steps: list[str]) -> str:
+    """The value of a column after its cleaning steps."""
+    return reduce(lambda value, step: _STEPS[step].replace("{c}", value), steps, column)
+
+
+PREPARE_RATER_TEXT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {TABLE_KEYS[table]} AS row_id, '{c}' AS column_name, {_cleaned_sql(c, steps)} AS clean_text"
+    f" FROM {table}"
+    for table, columns in EXPORT_RULES.items() for c, steps in columns.items()
+)
