@@ -180,7 +180,7 @@ def occupation_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         per_user.join(raters, "id_user")
         .groupBy("occupation")
         .agg(
-            F.countDistinct("id_user").alias("n_raters"),
+            F.count("*").alias("n_raters"),
             F.sum("_n").alias("n_ratings"),
             (F.sum("_s") / F.sum("_n")).alias("mean_rating"),
         )
