@@ -177,6 +177,55 @@ def test_shared_passages_are_found_and_removed(spark):
     assert {r["doc_id"]: r["text"] for r in rest.collect()} == dict(enumerate([texts[0], own[1], f"short\n{own[2]}", *texts[3:]]))
 
 
+def test_shared_runs_are_found_inside_long_lines_and_across_short_ones(spark):
+    rng = random.Random(9)
+    own = lambda n: prose(rng, n, 10**6)
+    shared = [own(73).split(), own(60).split(), own(50).split()]
+    one = " ".join
+    texts = [
+        f"{own(300)} {one(shared[0])} {own(200)}\néè {own(20)}",
+        f"ü {own(100)} {one(shared[0]).upper()}, {own(300)}",
+        f"{own(9)}\n" + "\n".join(one(shared[1][i : i + 12]) for i in range(0, 60, 12)) + f"\n{own(9)}",
+        f"{own(80)} " + "\n".join(one(shared[1][i : i + 7]) for i in range(0, 60, 7)) + f".\n{own(9)}",
+        f"{own(70)} {one(shared[2])} {own(70)}", f"{own(90)} {one(shared[2])}", f"{own(90)} {one(shared[2][1:])} {own(90)}",
+        f"{own(40)} {one(shared[0][20:])} {one(shared[1])}",
+    ]
+    docs = table(spark, texts)
+    found = passages.shared_passages(docs)
+    rows = found.collect()
+    spans = {(r["key"], tuple(plain_words(texts[r["key"]][r["start"] : r["stop"]]))): r for r in rows}
+    want = {0: [shared[0]], 1: [shared[0]], 2: [shared[1]], 3: [shared[1]], 4: [shared[2]], 5: [shared[2]], 7: [shared[0][20:], shared[1]]}
+    assert set(spans) == {(k, tuple(s)) for k, of in want.items() for s in of} and len(rows) == len(spans)
+    assert {r["key"] for r in rows if r["first"]} == {0, 2, 4}
+    assert {(r["key"], r["n_documents"]) for r in rows} == {(0, 3), (1, 3), (2, 3), (3, 3), (4, 2), (5, 2), (7, 3)}
+    assert all(r["paragraph"] == texts[r["key"]][: r["start"]].count("\n") for r in rows)
+    rest = {r["doc_id"]: r["text"] for r in passages.without_passages(docs, found).collect()}
+    assert [rest[k] for k in (0, 2, 4, 6)] == [texts[k] for k in (0, 2, 4, 6)]
+    assert [len(plain_words(rest[k])) for k in (1, 3, 5, 7)] == [401, 89, 90, 40]
+
+
+@pytest.mark.parametrize("least", [5, 8])
+def test_shared_runs_are_those_of_a_full_comparison(spark, least):
+    rng = random.Random(least)
+    parts = [prose(rng, rng.randrange(3, 15), 30) for _ in range(12)]
+    texts = [rng.choice(" \n").join(rng.choices(parts, k=rng.randrange(1, 5)) + [prose(rng, 6)]) for _ in range(40)]
+    texts += [texts[0], "a b " * 20, "b a " * 20, None, ""]
+    of = [plain_words(t) for t in texts]
+    holders = {}
+    for k, found in enumerate(of):
+        for i in range(len(found) - least + 1):
+            holders.setdefault(tuple(found[i : i + least]), set()).add(k)
+    want = {
+        (k, i + j) for k, found in enumerate(of) for i in range(len(found) - least + 1)
+        if len(holders[tuple(found[i : i + least])]) > 1 for j in range(least)
+    }
+    covered = set()
+    for r in passages.shared_runs(table(spark, texts), least_words=least).collect():
+        start = len(plain_words(texts[r["key"]][: r["start"]]))
+        covered |= {(r["key"], start + j) for j in range(len(plain_words(texts[r["key"]][r["start"] : r["stop"]])))}
+    assert covered == want
+
+
 def test_connected_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3), (300, None)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
