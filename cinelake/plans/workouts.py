@@ -120,6 +120,7 @@ def derive_workout_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOCAL_ZONE = "Europe/Madrid"
+MONTH = 30 * 86_400  # seconds
 
 
 def rest_gaps(workouts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -130,7 +131,12 @@ def rest_gaps(workouts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """
     columns = ["id_user", "workout_id", "start_at", "end_at"]
     known = workouts.where("id_user is not null and end_at >= start_at").select(columns).distinct()
-    before = Window.partitionBy("id_user").orderBy("start_at", "end_at", "workout_id")
+    # Workouts are sorted by athlete and month, so that no task gets all of a busy athlete.
+    known = known.withColumn("month", F.floor(F.unix_seconds("start_at") / MONTH))
+    before = Window.partitionBy("id_user", "month").orderBy("start_at", "end_at", "workout_id")
+    last = known.groupBy("id_user", "month").agg(F.max(F.struct("start_at", "end_at", "workout_id")).alias("last"))
+    month_before = F.lag("last.end_at").over(Window.partitionBy("id_user").orderBy("month"))
+    known = known.join(last.select("id_user", "month", month_before.alias("earlier_end")), ["id_user", "month"])
 
     def hours(start: Column, end: Column, n: int) -> Column:
         gap = F.unix_micros(end) - F.unix_micros(start)
@@ -138,7 +144,7 @@ def rest_gaps(workouts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
     previous, start = F.col("previous_end"), F.col("start_at")
     clocks = F.from_utc_timestamp(previous, zone), F.from_utc_timestamp(start, zone)
-    return known.withColumn("previous_end", F.lag("end_at").over(before)).select(
+    return known.withColumn("previous_end", F.coalesce(F.lag("end_at").over(before), "earlier_end")).select(
         *columns, "previous_end", hours(previous, start, 1).alias("elapsed_hours"),
         hours(*clocks, 1).alias("clock_hours"), hours(*clocks, 24).alias("clock_days"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.plans import ratings, workouts
 
@@ -43,3 +44,19 @@ def test_rest_when_clocks_change(spark, session_zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert gaps == [("w1", None, None, None), ("w2", 23, 24, 1), ("w3", -1, -1, 0)]
+
+
+def test_rest_of_a_busy_athlete_is_found_by_several_tasks(spark):
+    days = [0, 1, 29, 30, 95, 96, *range(200, 900, 7)]
+    rows = spark.createDataFrame([("a", f"w{d}", d) for d in days], "id_user string, workout_id string, day int").selectExpr(
+        "id_user", "workout_id", "timestamp_seconds(day * 86400) AS start_at", "timestamp_seconds(day * 86400 + 3600) AS end_at"
+    )
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = workouts.rest_gaps(rows).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    want = {f"w{b}": (b - a) * 24 - 1 for a, b in zip(days, days[1:])} | {"w0": None}
+    assert {r.workout_id: r.elapsed_hours for r in found} == want and len(found) == len(days)
+    assert len({r.task for r in found}) > 1
