@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +88,9 @@ def constrained_raters_job(spark: SparkSession, data_dir: str, target: str) -> D
 def distinct_csv_values_of(spark: SparkSession, raters: DataFrame, csv_path: str) -> DataFrame:
     """Export raters as CSV with a header, read it back inferring types, list values."""
     files.write_csv(raters, csv_path)
-    back = files.read_csv(spark, csv_path, header=True, infer=True)
+    texts = [F.coalesce(F.col(name).rlike(r"[\r\n]"), F.lit(False)) for name, kind in raters.dtypes if kind == "string"]
+    broken = bool(texts) and not raters.where(reduce(or_, texts)).isEmpty()
+    back = files.read_csv(spark, csv_path, header=True, infer=True, line_breaks=broken)
     return relational.distinct_values(back, "occupation", "gender")
 
 

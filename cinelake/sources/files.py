@@ -66,12 +66,16 @@ def read_csv(
     infer: bool = True,
     sep: str = ",",
     schema: StructType | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read CSV: names from the header, types inferred (or the given schema)."""
+    """Read CSV: names from the header, types inferred (or the given schema).
+
+    Without ``line_breaks`` in values, several tasks share a large file.
+    """
     reader = (
         spark.read.options(**{k: v for k, v in _CSV_EXACT.items() if k != "emptyValue"})
         .option("emptyValue", "")
-        .option("multiLine", "true")
+        .option("multiLine", str(line_breaks).lower())
         .option("header", str(header).lower())
         .option("sep", sep)
     )

@@ -34,6 +34,19 @@ def test_csv_keeps_line_breaks_and_marker_like_text(spark, tmp_dir):
     assert [r.v for r in files.read_csv(spark, f"{tmp_dir}/csv").orderBy("id").collect()] == values
 
 
+def test_csv_without_line_breaks_is_read_by_several_tasks(spark, tmp_dir):
+    rows = spark.range(2000).selectExpr("id", "concat('v ', id) AS v")
+    files.write_csv(rows.coalesce(1), f"{tmp_dir}/csv")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = files.read_csv(spark, f"{tmp_dir}/csv", line_breaks=False)
+        assert back.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, back.collect())) == [(i, f"v {i}") for i in range(2000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_only_whole_json_objects_are_documents(spark):
     # Made-up documents, most of them broken on purpose.
     docs = ['{"_id": "a"}', ' {"_id": "b"} ', '{"_id": "c"} xyz', '{"_id": "d"}}', '{"_id": "e"},{"_id": "f"}', "[]", "", None]
