@@ -51,24 +51,24 @@ class Model(NamedTuple):
         return sum(ratios[g] if g in ratios else contexts.get(g[:-1], 0.0) for g in grams(word))
 
 
-def kneser_ney_ratios(counts: dict[str, tuple[int, int]], shared: dict[str, int]) -> Model:
-    """The two models, as ratios, from each sequence's counts in ordinary and toxic texts and the shared counts."""
+def kneser_ney_ratios(counts: dict[str, tuple[int, int]], shared: dict[str, int], around: dict[str, int]) -> Model:
+    """The two models, as ratios, from each sequence's counts in ordinary and toxic texts and the shared counts.
+
+    ``around`` has the sum of the shared counts of all sequences that go on from a context.
+    """
     seen = defaultdict(lambda: [0.0, 0.0])
     kept = defaultdict(lambda: [0.0, 0.0])  # what the discount leaves to the shared counts
-    around: Counter[str] = Counter()
     for gram, of in counts.items():
         for c in (0, 1):
             seen[gram[:-1]][c] += of[c]
             kept[gram[:-1]][c] += min(of[c], DISCOUNT)
-    for gram, n in shared.items():
-        around[gram[:-1]] += n
     contexts = {
         h: math.log((kept[h][1] / n[1] if n[1] else 1.0) / (kept[h][0] / n[0] if n[0] else 1.0)) for h, n in seen.items()
     }
     ratios = {}
     for gram, of in counts.items():
         h, low = gram[:-1], gram[1:]
-        back = max(shared.get(low, 0), 0.5) / max(around[low[:-1]], 1)
+        back = max(shared.get(low, 0), 0.5) / max(around.get(low[:-1], 0), 1)
         p = [
             (max(of[c] - DISCOUNT, 0) + kept[h][c] * back) / seen[h][c] if seen[h][c] else back for c in (0, 1)
         ]
@@ -135,9 +135,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         return dict(zip(table["gram"].to_pylist(), zip(table["0"].to_pylist(), table["1"].to_pylist())))
 
     every = counts_of(labelled)
-    shared = _shared_counts(rows, {g[1:] for g in every})
-    final = kneser_ney_ratios(every, shared)
-    model = kneser_ney_ratios(counts_of(labelled.where("part > 0")), shared)
+    shared, around = _shared_counts(rows, {g[1:] for g in every})
+    final = kneser_ney_ratios(every, shared, around)
+    model = kneser_ney_ratios(counts_of(labelled.where("part > 0")), shared, around)
     held = labelled.where("part = 0").select("text", "label").toArrow().combine_chunks()
     y = np.array(held["label"].to_pylist(), dtype=float)
     if not len(y) or y.min() == y.max():
@@ -147,9 +147,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     return final._replace(weights=_fit_weights(x, y))
 
 
-def _shared_counts(rows: DataFrame, wanted: set[str]) -> dict[str, int]:
-    """For each wanted letter sequence, before how many different letters it stands in the whole corpus."""
-    keys = rows.sparkSession.sparkContext.broadcast(wanted)  # bounded by the labelled texts
+def _shared_counts(rows: DataFrame, wanted: set[str]) -> tuple[dict[str, int], dict[str, int]]:
+    """For each wanted letter sequence, after how many different letters it stands in the whole corpus.
+
+    The second result has, for the context of each, the sum over all sequences
+    of the corpus that go on from it, wanted or not.
+    """
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told: set[str] = set()
@@ -157,7 +160,7 @@ def _shared_counts(rows: DataFrame, wanted: set[str]) -> dict[str, int]:
         for batch in batches:
             for text in batch["text"]:
                 new = set(words(text.as_py())) - seen
-                found = {g for w in new for g in grams(w) if g[1:] in keys.value} - told
+                found = {g for w in new for g in grams(w)} - told
                 if len(seen) > REMEMBERED:
                     seen.clear()
                 if len(told) > REMEMBERED:
@@ -168,8 +171,20 @@ def _shared_counts(rows: DataFrame, wanted: set[str]) -> dict[str, int]:
                     yield pa.RecordBatch.from_pydict({"gram": list(found)})
 
     found = rows.select("text").mapInArrow(sequences, "gram string").distinct()
-    counted = found.groupBy(F.expr("substring(gram, 2)").alias("low")).count().toArrow()
-    return dict(zip(counted["low"].to_pylist(), counted["count"].to_pylist()))
+    counted = found.groupBy(F.expr("substring(gram, 2)").alias("name")).count()
+    folder = run_dir(rows.sparkSession, "sequences")
+    counted.write.parquet(folder)
+    counted = rows.sparkSession.read.parquet(folder)
+    context = F.expr("substring(name, 1, length(name) - 1)").alias("name")
+    sums = counted.groupBy(context).agg(F.sum("count").alias("count"))
+
+    def needed(counts: DataFrame, names: set[str]) -> dict[str, int]:
+        """The counts of some names, which the labelled texts bound."""
+        keys = rows.sparkSession.createDataFrame(pa.table({"name": pa.array(sorted(names), pa.string())}))
+        table = counts.join(keys, "name").toArrow()
+        return dict(zip(table["name"].to_pylist(), table["count"].to_pylist()))
+
+    return needed(counted, wanted), needed(sums, {g[:-1] for g in wanted})
 
 
 def toxicity(text: Column, model: Model) -> Column:

@@ -48,6 +48,15 @@ def test_toxicity_ranks_held_out_labels(spark, data_root):
     assert toxic["predicted"].mean() > 0.5
 
 
+def test_shared_counts_cover_the_whole_corpus(spark):
+    texts = ["abcde abcdx", "zbcde ybcdf é", None, "bcdq abcdq"]
+    sequences = {g for t in texts for w in (t or "").split() for g in toxicity.grams(w.encode())}
+    lows = [g[1:] for g in sequences]
+    shared, around = toxicity._shared_counts(spark.createDataFrame([(t,) for t in texts], "text string"), {"bcde", "b", "none"})
+    assert shared == {g: lows.count(g) for g in ("bcde", "b")}
+    assert around == {h: sum(g[:-1] == h for g in lows) for h in ("bcd", "")}
+
+
 def test_toxicity_without_usable_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (3, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (9, 1), (2, None)], "doc_id long, toxic int")
