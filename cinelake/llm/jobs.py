@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import near_copies, nearest, packing, passages, phrases, pii, section_tokens, shards, token_files, toxicity
+from cinelake.llm import (
+    chat_format, chat_layouts, digests, filter_audit, near_copies, nearest, packing, passages, phrases, pii, repair,
+    section_tokens, shards, token_files, toxicity,
+)
 from cinelake.llm.encoding import default_tokenizer
 from cinelake.storage import run_dir
 from cinelake.tables import load
@@ -130,3 +133,68 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of fifty words or more that documents share, where they lie and which one to keep."""
     return passages.shared_passages(load(spark, data_dir, "documents")).withColumnRenamed("key", "doc_id")
+
+
+def conversation_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, the cheapest repair and a digest of the repaired turns for each ``conv_id`` of ``conversations``.
+
+    Conversations without any of the ``turns`` have an empty audit.
+    """
+    audits, left = repair.repair_conversations(turns)
+    counts = ("blank", "duplicate", "truncated", "illegal", "cost")
+    pieces = F.transform(F.array_sort(F.collect_list(F.struct("place", "audit"))), lambda p: p["audit"])
+    found = audits.groupBy("key").agg(*(F.sum(c).alias(c) for c in counts), F.array_join(pieces, "").alias("audit"))
+    numbers = turns.groupBy(F.col("conv_id").alias("key")).agg(
+        (F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps")
+    )
+    said = digests.ordered_digests(
+        left, "key", ["place", "step"], {"repaired_sha256": F.concat("role", F.lit(":"), "text")}, between="\n"
+    )
+    report = conversations.select("conv_id").distinct()
+    for part in (found, numbers, said):
+        report = report.join(part, F.col("conv_id").eqNullSafe(part["key"]), "left").drop("key")
+    return report.select(
+        "conv_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", *counts)), F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def chat_training_text(records: DataFrame) -> DataFrame:
+    """What the training text of each conversation says, read back from it.
+
+    ``records`` holds ``conv_id``, ``turn`` and a JSON ``record`` of any known layout.
+    """
+    turns = chat_layouts.canonical_turns(records, "conv_id", "record", ["turn"])
+    # Turns of equal number follow each other by what they say.
+    said = chat_format.read_formatted(chat_format.format_turns(turns))
+    line = F.concat("said_role", F.lit("\n"), "said_text", F.lit("\n"))
+    sums = digests.ordered_digests(said, "key", ["turn", "nth", "role", "text"], {"turns_sha256": line, "loss_sha256": F.col("learned_text")})
+    sizes = said.groupBy("key").agg(
+        F.count("*").alias("n_turns"), F.coalesce(F.sum(F.length("learned_text")), F.lit(0)).alias("loss_chars"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    return sizes.join(sums.withColumnRenamed("key", "k"), F.col("key").eqNullSafe(F.col("k"))).select(
+        F.col("key").alias("conv_id"), "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source of the documents, in all 120 orders.
+
+    A: under 50 words.  B: words repeat too much.  C: too many capitals.  D: signs
+    of markup or code.  E: a copy of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    seen = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    words = F.when(seen == "", F.array().cast("array<string>")).otherwise(F.split(seen, r"[\x20\x09-\x0D]+"))
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    docs = load(spark, data_dir, "documents").select(
+        "doc_id", "source", F.sha2(text, 256).alias("digest"), (F.size(words) < 50).alias("A"),
+        (100 * F.size(F.array_distinct(words)) < 65 * F.size(words)).alias("B"),
+        (100 * capitals > 5 * F.length(text)).alias("C"), text.rlike(r"[#$%&*|]").alias("D"),
+    )
+    marked = filter_audit.later_copies(docs, "doc_id", "digest").join(load(spark, data_dir, "labels"), "doc_id", "left")
+    return filter_audit.filter_audit(
+        marked, {**{f: F.col(f) for f in "ABCD"}, "E": F.col("is_copy")}, F.coalesce("source", F.lit("")),
+        {"good": F.col("quality"), "toxic": F.col("toxic")},
+    )
