@@ -82,7 +82,7 @@ def test_als_laws_and_top_k(spark):
 
     top = recommend.recommend_unrated(model, ratings, 10).collect()
     # Tiny blocks force the multi-block path; the result must be the same.
-    blocked = recommend.recommend_unrated(model, ratings, 10, block_bytes=500).collect()
+    blocked = recommend.recommend_unrated(model, ratings, 10, block_items=7).collect()
     assert sorted(map(tuple, blocked)) == sorted(map(tuple, top))
     rated = {(r.id_user, r.id_movie) for r in ratings.collect()}
     items = sorted(i for s, i in feats if s == "item")
