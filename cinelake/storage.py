@@ -17,6 +17,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_given_out: set[str] = set()  # the folders of this process's runs
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
@@ -39,7 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{shared_dir(spark)}/cinelake-runs/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = f"{shared_dir(spark)}/cinelake-runs/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+    _given_out.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove an intermediate folder of the running job, which must lie in a folder that ``run_dir`` gave out."""
+    if not any(folder.startswith(f"{own}/") for own in _given_out) or ".." in folder:
+        raise ValueError(f"{folder} is not an intermediate folder of this process")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
