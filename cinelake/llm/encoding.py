@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 800_000  # in two halves
 LONGEST_CACHED = 64  # characters; longer words hardly ever repeat
 SLICE_BYTES = 4_000_000
 # A space after white space, or a NUL, which marks the cuts.
@@ -30,6 +30,7 @@ UNCUTTABLE = (
 # Byte-level BPE writes bytes as letters: visible Latin-1 characters stand for themselves, the others follow U+0100.
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - {*VISIBLE}))}
+LETTER_SPACE = chr(BYTE_LETTERS[0x20])
 
 
 def default_tokenizer() -> str:
@@ -62,7 +63,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
-        self._known: dict[bool, dict[str, bytes]] = {False: {}, True: {}}
+        # The words met lately and those before them, for ids and for starts.
+        self._known: dict[bool, tuple[dict[str, bytes], dict[str, bytes]]] = {False: ({}, {}), True: ({}, {})}
 
     @property
     def vocabulary(self) -> int:
@@ -81,24 +83,33 @@ class TextEncoder:
 
     def _of_letters(self, word: str, starts: bool) -> bytes | None:
         """What the model itself gives for a word of Latin letters, which is never cut further; else None."""
-        letters = word[1:] if word[:1] == " " else word
-        if not letters.isalpha() or max(letters) >= "\u0250" or starts and not letters.isascii():
+        spaced = word[:1] == " "
+        letters = word[1:] if spaced else word
+        if not letters.isalpha():
             return None
-        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))
-        return array("I", [max(0, t.offsets[0] - (len(letters) < len(word))) for t in tokens] if starts else [t.id for t in tokens]).tobytes()
+        if letters.isascii():
+            tokens = self._model.tokenize(LETTER_SPACE + letters if spaced else letters)
+        elif starts or max(letters) >= "\u0250":
+            return None
+        else:
+            tokens = self._model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))
+        return array("I", [max(0, t.offsets[0] - spaced) for t in tokens] if starts else [t.id for t in tokens]).tobytes()
 
     def _of_words(self, words: list[str], starts: bool) -> list[bytes]:
-        known = self._known[starts]
-        found = [known.get(w) for w in words]
+        lately, before = self._known[starts]
+        found = [lately.get(w) for w in words]
         new = [i for i, x in enumerate(found) if x is None]
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
         for i in new:
-            found[i] = self._of_letters(words[i], starts)
+            found[i] = before.get(words[i])
+            if found[i] is None:
+                found[i] = self._of_letters(words[i], starts)
         rest = [i for i in new if found[i] is None]
         for i, ids in zip(rest, self._encode([words[i] for i in rest], starts)):
             found[i] = ids
-        known.update((words[i], found[i]) for i in new if len(words[i]) <= LONGEST_CACHED)
+        if len(lately) + len(new) > CACHED_WORDS // 2:  # forget the older half only, so that common words stay known
+            lately, before = {}, lately
+            self._known[starts] = lately, before
+        lately.update((words[i], found[i]) for i in new if len(words[i]) <= LONGEST_CACHED)
         return found
 
     def _cut(self, texts: pa.Array, starts: bool) -> Iterator[np.ndarray]:
