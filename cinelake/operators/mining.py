@@ -9,7 +9,7 @@ itemsets) instead of a second mining pass.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,3 +74,26 @@ def mine(
     """(itemsets, rules) from one mining pass."""
     sets = frequent_itemsets(baskets, items, min_support, num_partitions)
     return sets, association_rules(sets, min_confidence)
+
+
+def frequent_sequences(events: DataFrame, who: str, item: str, time: str, min_support: float) -> DataFrame:
+    """``items`` and ``n``: every sequence of items that a share of ``min_support`` of all followed, however long.
+
+    Who follows a sequence had each item at a later time than the one before;
+    others may lie between.  What counts is the first time.  Items at equal
+    times have no order.  Rows with a null are left out.
+    """
+    first = events.select(who, item, time).dropna().groupBy(who, item).agg(F.min(time).alias("at"))
+    total = first.select(who).distinct().count()
+    # Only frequent items can be in frequent sequences; without the others the histories stay short.
+    counts = first.groupBy(item).agg(F.count("*").alias("n")).where(F.col("n") / F.lit(total) >= min_support)
+    at_once = first.join(counts.select(item), item).groupBy(who, "at").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    steps = F.transform(F.array_sort(F.collect_list(F.struct("at", "items"))), lambda s: s["items"])
+    histories = at_once.groupBy(who).agg(steps.alias("sequence")).select("sequence").persist()
+    # A share of the histories that are left, a little lower so that rounding loses nothing.
+    share = min(1.0, min_support * total * (1 - 1e-9) / max(1, histories.count()))
+    span = PrefixSpan(minSupport=share, maxPatternLength=2**31 - 1, sequenceCol="sequence")
+    found = span.findFrequentSequentialPatterns(histories)
+    histories.unpersist()
+    single = F.forall("sequence", lambda s: F.size(s) == 1) & (F.col("freq") / F.lit(total) >= min_support)
+    return found.where(single).select(F.flatten("sequence").alias("items"), F.col("freq").alias("n"))

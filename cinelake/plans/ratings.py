@@ -14,7 +14,8 @@ from pyspark.sql.types import LongType, StructField, StructType, IntegerType
 from cinelake import tables
 from cinelake.functions import dates as D
 from cinelake.functions.text import trim_control
-from cinelake.operators import pairs, relational, sequence
+from cinelake.operators import daily_reach, pairs, relational, sequence
+from cinelake.storage import run_dir
 
 RATING_COLUMNS = ["id_user", "id_movie", "rating", "time_stamp"]
 RATINGS_SCHEMA = StructType(
@@ -300,6 +301,14 @@ def approx_daily_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- baskets and grids
 
 
+def rolling_active_raters(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """How many different raters were active in the last week and month, for every day, from stored daily summaries."""
+    table = f"{run_dir(spark, 'daily-raters')}/days"
+    day = F.date_from_unix_date(F.floor(F.col("time_stamp") / 86_400).cast("int"))
+    daily_reach.add_days(_ratings(spark, data_dir).where("time_stamp > 0").withColumn("day", day), "id_user", "day", table)
+    return daily_reach.rolling_active(spark, table, windows)
+
+
 def rater_baskets_of(ratings: DataFrame) -> DataFrame:
     """(id_user, movies): the ascending distinct films of each rater.
 

@@ -67,6 +67,20 @@ def tracked_posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.latest_per_window(spark, f"{run}/out")
 
 
+def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each author was active at a stretch, with those sessions that are still open at the end."""
+    run = storage.run_dir(spark, "author-sessions")
+    _run(capture.author_sessions(_post_stream(spark, data_dir), f"{run}/out", f"{run}/checkpoint", trigger=DRAIN))
+    return capture.all_sessions(spark, f"{run}/out", f"{run}/checkpoint")
+
+
+def repost_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seconds after a post each of its reposts came, as the stream matches them."""
+    run = storage.run_dir(spark, "repost-delays")
+    _run(capture.repost_delays(_post_stream(spark, data_dir), f"{run}/out", f"{run}/checkpoint", trigger=DRAIN))
+    return spark.read.schema("repost_id long, original_id long, delay_seconds long").parquet(f"{run}/out")
+
+
 def score_archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the text archive of tracked posts, each scored as it appears."""
     run = storage.run_dir(spark, "archive-scores")
@@ -105,3 +119,19 @@ r AS (SELECT row_number() OVER () AS rid, text FROM (
 SELECT r.text, CAST(sum(c.cls * c.len) AS DOUBLE) / sum(c.len) AS score
 FROM r LEFT JOIN c ON c.k = r.rid GROUP BY r.rid, r.text
 """
+
+REPOST_DELAYS_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (post_id) * FROM posts),
+r AS (SELECT *, regexp_extract(text, '^RT (@[A-Za-z0-9_]+): ((?:.|\n)*)$', ['handle', 'said']) AS q FROM p
+      WHERE regexp_matches(text, '^RT @[A-Za-z0-9_]+: '))
+SELECT r.post_id AS repost_id, o.post_id AS original_id, (epoch_us(r.created_at) - epoch_us(o.created_at)) // 1000000 AS delay_seconds
+FROM r JOIN p o ON lower(o.author) = lower(r.q.handle) AND o.text = r.q.said
+WHERE r.created_at BETWEEN o.created_at AND o.created_at + INTERVAL 24 HOUR
+"""
+
+AUTHOR_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT ON (post_id) lower(author) AS author, created_at FROM posts),
+b AS (SELECT *, coalesce(created_at - lag(created_at) OVER (PARTITION BY author ORDER BY created_at) > INTERVAL 30 MINUTE, true) AS starts FROM p),
+s AS (SELECT *, sum(starts::INT) OVER (PARTITION BY author ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS nth FROM b)
+SELECT author, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS n_posts FROM s GROUP BY author, nth
+"""

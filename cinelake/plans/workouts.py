@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake import tables
 from cinelake.functions import dates as D
-from cinelake.operators import relational
+from cinelake.operators import intervals, relational
 from cinelake.sources import documents
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -150,6 +150,18 @@ def rest_gaps(workouts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def overlapping_workouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two workouts of one athlete that overlap, such as one run recorded by two devices."""
+    columns = ["workout_id", "start_at", "end_at"]
+    known = workouts(spark, data_dir).where("id_user is not null and end_at >= start_at").select("id_user", *columns).distinct()
+    pairs = intervals.overlapping(known, "id_user", "start_at", "end_at", ["workout_id"])
+    shared = F.unix_micros(F.least("first.end_at", "second.end_at")) - F.unix_micros("second.start_at")
+    return pairs.select(
+        "first.*", *(F.col(f"second.{c}").alias(f"other_{c}") for c in columns),
+        F.call_function("div", shared, F.lit(1_000_000)).alias("overlap_seconds"),
+    )
+
+
 def workout_rest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rest between each athlete's consecutive workouts."""
     return rest_gaps(workouts(spark, data_dir))
@@ -238,3 +250,11 @@ SELECT id_user, workout_id, start_at, end_at, previous_end, elapsed // 360000000
        clock // 3600000000 AS clock_hours, clock // 86400000000 AS clock_days
 FROM c
 """
+
+OVERLAPPING_WORKOUTS_SQL = "WITH " + _WORKOUTS + """
+, d AS (SELECT DISTINCT id_user, workout_id, start_at, end_at FROM w WHERE id_user IS NOT NULL AND end_at >= start_at),
+n AS (SELECT *, row_number() OVER (PARTITION BY id_user ORDER BY start_at, end_at, workout_id NULLS FIRST) AS nth FROM d)
+SELECT a.id_user, a.workout_id, a.start_at, a.end_at, b.workout_id AS other_workout_id, b.start_at AS other_start_at,
+       b.end_at AS other_end_at, (epoch_us(least(a.end_at, b.end_at)) - epoch_us(b.start_at)) // 1000000 AS overlap_seconds
+FROM n a JOIN n b ON a.id_user = b.id_user AND a.nth < b.nth AND b.start_at < least(a.end_at, b.end_at)
+"""

@@ -201,6 +201,63 @@ def tracked_per_hour(
     return _start(writer, trigger, None)
 
 
+def author_sessions(
+    posts: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes", lateness: str = "7 hours",
+    trigger: Mapping = TEN_SECONDS,
+) -> StreamingQuery:
+    """Write the sessions of authors, posts that follow each other within ``gap``, once no late post can change them.
+
+    Until then they are kept in the checkpoint's state, where a late post
+    extends a session or joins two; :func:`all_sessions` reads both kinds.
+    """
+    once = posts.withWatermark("created_at", lateness).dropDuplicates(["post_id", "created_at"])
+    sessions = once.withColumn("author", F.lower("author")).groupBy("author", F.session_window("created_at", gap)).agg(
+        F.max("created_at").alias("session_end"), F.count("*").alias("n_posts")
+    )
+    out = sessions.select("author", F.col("session_window.start").alias("session_start"), "session_end", "n_posts")
+    writer = out.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+    return _start(writer.outputMode("append"), trigger, None)
+
+
+def all_sessions(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """The sessions that a stopped stream has written, and those still open in its state."""
+    closed = spark.read.schema("author string, session_start timestamp, session_end timestamp, n_posts long").parquet(out_dir)
+    stores = spark.read.format("state-metadata").load(checkpoint).where("operatorName like 'sessionWindow%'")
+    state = spark.read.format("statestore").option("operatorId", stores.first()["operatorId"]).load(checkpoint)
+    still_open = state.select("value.author", "value.session_window.start", "value.max", "value.count")
+    return closed.union(still_open)
+
+
+REPOST = r"(?s)\ART (@[A-Za-z0-9_]+): (.*)\z"
+
+
+def repost_delays(
+    posts: DataFrame, out_dir: str, checkpoint: str, max_delay: str = "24 hours", lateness: str = "7 hours",
+    trigger: Mapping = TEN_SECONDS,
+) -> StreamingQuery:
+    """Match each repost with the posts it repeats, whichever arrives first, and write how long it took.
+
+    Posts are remembered as digests of their text and only as long as a repost
+    within ``max_delay`` can still arrive, at most ``lateness`` after others of its time.
+    """
+    once = posts.withWatermark("created_at", lateness).dropDuplicates(["post_id", "created_at"])
+    originals = once.select(
+        F.col("post_id").alias("original_id"), F.col("created_at").alias("said_at"),
+        F.lower("author").alias("handle"), F.sha2("text", 256).alias("said"),
+    )
+    quoted = F.regexp_extract("text", REPOST, 2)
+    reposts = once.where(F.col("text").rlike(REPOST)).select(
+        F.col("post_id").alias("repost_id"), F.col("created_at").alias("passed_on_at"),
+        F.lower(F.regexp_extract("text", REPOST, 1)).alias("handle"), F.sha2(quoted, 256).alias("said"),
+    )
+    soon = F.expr(f"passed_on_at >= said_at AND passed_on_at <= said_at + INTERVAL {max_delay}")
+    pairs = reposts.join(originals, ["handle", "said"]).where(soon)
+    micros = F.unix_micros("passed_on_at") - F.unix_micros("said_at")
+    out = pairs.select("repost_id", "original_id", F.call_function("div", micros, F.lit(1_000_000)).alias("delay_seconds"))
+    writer = out.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+    return _start(writer.outputMode("append"), trigger, None)
+
+
 def latest_per_window(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current count per hour from an update-mode output: the row of the newest batch."""
     rows = spark.read.parquet(out_dir)
