@@ -24,14 +24,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     When the session names none, a ``_checkpoints`` folder under the session's
-    warehouse directory (shared storage on a cluster) is registered as the
-    checkpoint folder and used; a folder the cluster already set is never
-    replaced.
+    warehouse directory is registered as the checkpoint folder and used; a
+    folder the cluster already set is never replaced.  On a cluster a warehouse
+    on the driver's own disk is refused, since executors can't see it.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not sc.master.startswith("local") and is_on_one_machine(warehouse):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors share; {warehouse} is on one machine")
         sc.setCheckpointDir(f"{warehouse}/_checkpoints")
         path = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():
@@ -39,6 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def is_on_one_machine(path: str) -> bool:
+    """Whether a path without a scheme, or with that of local files, is meant."""
+    return path.startswith(("/", "file:")) or ":" not in path
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
