@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.storage import run_dir
+from cinelake.storage import discard, run_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small.distinct().write.parquet(f"{folder}/{step}")
         edges = spark.read.parquet(f"{folder}/{step}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        discard(spark, f"{folder}/{step - 1}" if step else f"{folder}/edges")
         if now == state:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
         state, step = now, step + 1

@@ -21,7 +21,7 @@ from cinelake.llm.components import connected_components
 from cinelake.llm.encoding import slices
 from cinelake.llm.phrases import WORD_BYTES, words
 from cinelake.llm.similar import MIX, colliding, identity, similar_texts
-from cinelake.storage import run_dir
+from cinelake.storage import discard, run_dir
 
 LEAST_WORDS = 50
 BANDS, ROWS = 12, 2  # a pair at the threshold misses all bands with a probability of (1 - 0.8**2)**12, or 5 in a million
@@ -167,6 +167,16 @@ def shared_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least_
     common = noted.groupBy("anchor").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most")
     wanted = noted.join(common.select("anchor"), "anchor").groupBy("text_hash", "low", "high")
     wanted = wanted.agg(F.collect_set("anchor").alias("anchors"))
+    # Numbers in the order of the smallest keys take less room than the keys where there is a row for every run.
+    in_order = wanted.repartitionByRange("low", "text_hash").sortWithinPartitions("low", "text_hash")
+    in_order.withColumn("text_no", F.monotonically_increasing_id()).write.parquet(f"{folder}/wanted")
+    wanted = spark.read.parquet(f"{folder}/wanted")
+    # Equal texts are read once, from the document with the smallest key.  Most texts are not wanted and stay where they are.
+    one = rows.withColumnRenamed("key", "low").join(wanted.select("text_hash", "low"), ["text_hash", "low"], "left_semi")
+    one.dropDuplicates(["text_hash"]).join(wanted, ["text_hash", "low"]).select(
+        "text_no", "text", "anchors", F.xxhash64("low").alias("a"), F.xxhash64("high").alias("b")
+    ).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,40 +184,62 @@ def shared_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least_
                 near = np.isin(run_hashes(hashes, half), np.array(batch["anchors"][i].as_py(), np.int64).view(np.uint64))
                 # A run is compared if one of the halves in it is common.
                 at = np.flatnonzero(_sliding(np.maximum, near, least_words - half + 1))
-                starts, stops, lines = word_places(batch["text"][i].as_py())
-                last = at + least_words - 1
+                same = (batch[c].take(pa.array(np.full(len(at), i))) for c in ("text_no", "a", "b"))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch[c].take(pa.array(np.full(len(at), i))) for c in ("text_hash", "low", "high")), pa.array(at),
-                        pa.array(starts[at]), pa.array(stops[last]), pa.array(lines[at].astype(np.int32)),
-                        pa.array(run_hashes(hashes, least_words)[at].view(np.int64)),
-                    ],
-                    names=["text_hash", "low", "high", "place", "start", "stop", "paragraph", "run_hash"],
+                    [*same, pa.array(at.astype(np.int32)), pa.array(run_hashes(hashes, least_words)[at].view(np.int64))],
+                    names=["text_no", "a", "b", "place", "run_hash"],
                 )
 
-    # Equal texts are read once, from the document with the smallest key.
-    one = rows.withColumnRenamed("key", "low").join(wanted, ["text_hash", "low"])
-    one.mapInArrow(
-        compare,
-        f"text_hash long, low {kind}, high {kind}, place long, start long, stop long, paragraph int, run_hash long",
-    ).write.parquet(f"{folder}/compared")
+    texts.mapInArrow(compare, "text_no long, a long, b long, place int, run_hash long").write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
-    shared = compared.groupBy("run_hash").agg(F.min(F.struct("low", "text_hash")).alias("owner"), F.max("high").alias("most"))
-    shared = shared.where("owner.low != most").select("run_hash", F.col("owner.text_hash").alias("owner"))
-    order = F.dense_rank().over(Window.partitionBy("text_hash", "owner").orderBy("place"))
-    name = F.concat_ws(":", "text_hash", "owner", F.col("place") - order)  # the same for consecutive places
-    compared.join(shared, "run_hash").withColumn("run", F.unhex(F.md5(name))).write.parquet(f"{folder}/shared")
+    # Two documents have a run if the hashes of their keys differ.
+    shared = compared.groupBy("run_hash").agg(
+        F.min("text_no").alias("owner"), F.min(F.least("a", "b")).alias("a"), F.max(F.greatest("a", "b")).alias("b")
+    ).where("a != b").select("run_hash", "owner")
+    compared.select("text_no", "place", "run_hash").join(shared, "run_hash").write.parquet(f"{folder}/shared")
+    discard(spark, f"{folder}/compared")
     found = spark.read.parquet(f"{folder}/shared")
-    owned = found.where("text_hash = owner").groupBy("run_hash").agg(F.min("run").alias("b"))
-    groups = connected_components(found.join(owned, "run_hash").select(F.col("run").alias("a"), "b").distinct())
-    spans = found.groupBy("run", "text_hash", "owner", "low").agg(
-        F.min("paragraph").alias("paragraph"), F.min("start").alias("start"), F.max("stop").alias("stop")
+
+    # Runs of consecutive places with one owner are a span; only its ends are kept.
+    places = Window.partitionBy("text_no", "owner").orderBy("place")
+    opens = F.coalesce(F.col("place") - F.lag("place").over(places) > 1, F.lit(True))
+    closes = F.coalesce(F.lead("place").over(places) - F.col("place") > 1, F.lit(True))
+    ends = found.withColumns({"opens": opens, "closes": closes}).where("opens or closes")
+    ends = ends.withColumn("nth", F.sum(F.col("opens").cast("int")).over(places))
+    span = F.unhex(F.md5(F.concat_ws(":", "text_no", "owner", "nth"))).alias("run")
+    ends.groupBy("text_no", "owner", "nth").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.collect_set("run_hash").alias("run_hashes")
+    ).select("*", span).write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
+    # A span belongs together with those of its owner that have the same run at an end.
+    held = spans.select(F.col("run").alias("a"), F.explode("run_hashes").alias("run_hash"))
+    places = found.where("text_no = owner").join(held.select("run_hash").distinct(), "run_hash").alias("p")
+    own = spans.where("text_no = owner").select("text_no", "first", "last", F.col("run").alias("b"))
+    owned = places.join(own, "text_no").where("place between first and last").select("run_hash", "b")
+    groups = connected_components(held.join(owned, "run_hash").select("a", "b").distinct())
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, of in enumerate(batch["spans"].to_pylist()):
+                starts, stops, lines = word_places(batch["text"][i].as_py())
+                first = np.array([s["first"] for s in of])
+                last = np.array([s["last"] for s in of]) + least_words - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([s["run"] for s in of], pa.binary()), pa.array(lines[first].astype(np.int32)), pa.array(starts[first]), pa.array(stops[last])],
+                    names=["run", "paragraph", "start", "stop"],
+                )
+
+    listed = spans.groupBy("text_no").agg(F.collect_list(F.struct("first", "last", "run")).alias("spans"))
+    located = texts.select("text_no", "text").join(listed, "text_no").mapInArrow(
+        locate, "run binary, paragraph int, start long, stop long"
     )
-    members = rows.select("key", "text_hash").join(spans.join(groups.withColumnRenamed("node", "run"), "run"), "text_hash")
+    of_text = wanted.select("text_no", "text_hash", "low")
+    rest = spans.select("text_no", "owner", "run").join(located, "run").join(groups.withColumnRenamed("node", "run"), "run").join(of_text, "text_no")
+    members = rows.select("key", "text_hash").join(rest, "text_hash")
     counts = members.groupBy("component", "key").agg(F.lit(1)).groupBy("component").agg(F.count("*").alias("n_documents"))
     return members.join(counts, "component").select(
         "key", "paragraph", "start", "stop", F.hex("component").alias("passage_id"), "n_documents",
-        ((F.col("text_hash") == F.col("owner")) & (F.col("key") == F.col("low"))).alias("first"), "text_hash",
+        ((F.col("text_no") == F.col("owner")) & (F.col("key") == F.col("low"))).alias("first"), "text_hash",
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.components import connected_components
 from cinelake.llm.encoding import slices
 from cinelake.llm.phrases import words
-from cinelake.storage import run_dir
+from cinelake.storage import discard, run_dir
 
 SHINGLE = 5  # words
 THRESHOLD = 0.8
@@ -306,6 +306,7 @@ def similar_texts(
         lambda a, b: exact_links(_sets(a["shingles"]), _sets(b["shingles"])),
     )
     verified.write.parquet(f"{folder}/links")
+    discard(spark, f"{folder}/candidates")
     verified = spark.read.parquet(f"{folder}/links")
     groups = connected_components(verified.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
     links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
