@@ -13,15 +13,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
-from cinelake.llm.encoding import slices
 from cinelake.llm.phrases import WORD_BYTES, words
-from cinelake.llm.similar import MIX, colliding, identity, similar_texts
-from cinelake.storage import discard, run_dir
+from cinelake.llm.similar import MIX, colliding, identity, similar_texts, word_hashes
+from cinelake.storage import discard, released_shuffles, run_dir
 
 LEAST_WORDS = 50
 BANDS, ROWS = 12, 2  # a pair at the threshold misses all bands with a probability of (1 - 0.8**2)**12, or 5 in a million
@@ -81,19 +79,6 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     )
 
 
-def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The 64-bit hashes of the words of every text, in order."""
-    for at, to in slices(texts):
-        found, sizes = [], []
-        for text in texts.slice(at, to - at):
-            of = words(text.as_py())
-            found += of
-            sizes.append(len(of))
-        coded = pa.array(found, pa.binary()).dictionary_encode()
-        names = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        yield from np.split(names[coded.indices.to_numpy()], np.cumsum(sizes)[:-1])
-
-
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive words, put together from runs of 1, 2, 4 and so on."""
     if len(hashes) < width:
@@ -257,8 +242,9 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     out.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "passages")
-    similar_lines(docs, key, text, least_words).write.parquet(f"{folder}/lines")
-    shared_runs(docs, key, text, least_words).write.parquet(f"{folder}/runs")
+    with released_shuffles(spark):
+        similar_lines(docs, key, text, least_words).write.parquet(f"{folder}/lines")
+        shared_runs(docs, key, text, least_words).write.parquet(f"{folder}/runs")
     lines, runs = (spark.read.parquet(f"{folder}/{name}") for name in ("lines", "runs"))
     around = lines.select("key", "text_hash", "paragraph", F.col("stop").alias("end"), F.col("passage_id").alias("line"))
     line = F.when(F.col("stop") <= F.col("end"), F.col("line"))

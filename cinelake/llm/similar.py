@@ -21,13 +21,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
 from cinelake.llm.encoding import slices
-from cinelake.llm.phrases import words
+from cinelake.llm.phrases import WORD_BYTES
 from cinelake.storage import discard, run_dir
 
 SHINGLE = 5  # words
@@ -38,6 +37,8 @@ BLOCK = 2048
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 1 << 63, STEPS[-1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+PLACES = np.random.default_rng(7).integers(0, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SLICE_BYTES = 1_000_000
 OFFSETS = _random.integers(0, 1 << 63, STEPS[-1], dtype=np.uint64)
 
 
@@ -46,27 +47,34 @@ def identity(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The 64-bit hashes of the words of every text, in order.
+
+    A hash is the sum of the word's bytes, each times a factor for its place,
+    which whole slices of texts compute at once.
+    """
+    for at, to in slices(texts, SLICE_BYTES):
+        part = [(t or "").encode() for t in texts.slice(at, to - at).to_pylist()]
+        data = np.frombuffer(b" ".join([b"", *part, b""]).translate(WORD_BYTES), np.uint8)
+        inside = data != 32
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        first = np.cumsum(sizes) - sizes
+        place = np.arange(int(sizes.sum()), dtype=np.uint64) - np.repeat(first, sizes).astype(np.uint64)
+        values = (data[inside] + np.uint64(1)) * (PLACES[place % np.uint64(len(PLACES))] + place)
+        sums = np.add.reduceat(values, first) if len(first) else np.zeros(0, np.uint64)
+        ends = np.cumsum([len(t) + 1 for t in part])
+        yield from np.split((sums ^ (sums >> np.uint64(32))) * MIX, np.searchsorted(starts, ends[:-1] + 1))
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct shingles of every text as ascending 64-bit hashes; one shingle for fewer than five words."""
-    for at, to in slices(texts):
-        found, sizes = [], []
-        for text in texts.slice(at, to - at):
-            of = words(text.as_py())
-            found += of
-            sizes.append(len(of))
-        coded = pa.array(found, pa.binary()).dictionary_encode()
-        names = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        hashes = names[coded.indices.to_numpy()]
-        joined = np.zeros(max(0, len(hashes) - SHINGLE + 1), np.uint64)
-        for i in range(SHINGLE):
+    for hashes in word_hashes(texts):
+        width = min(SHINGLE, len(hashes))
+        joined = np.full(len(hashes) - width + 1 if width else 0, width, np.uint64)
+        for i in range(width):
             joined = (joined ^ (joined >> np.uint64(29))) * MIX + hashes[i : i + len(joined)]
-        start = 0
-        for size in sizes:
-            if size >= SHINGLE:
-                yield np.unique(joined[start : start + size - SHINGLE + 1])
-            else:
-                yield np.array([xxhash.xxh3_64_intdigest(b" ".join(found[start : start + size]))] * bool(size), np.uint64)
-            start += size
+        yield np.unique(joined)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
