@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +64,23 @@ def discard(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each write as soon as it is done.
+
+    For jobs of many steps that write and reread their state: otherwise the
+    files of all steps stay on the executors' disks until memory runs short on
+    the driver.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
