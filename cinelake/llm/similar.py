@@ -38,7 +38,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 1 << 63, STEPS[-1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PLACES = np.random.default_rng(7).integers(0, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 OFFSETS = _random.integers(0, 1 << 63, STEPS[-1], dtype=np.uint64)
 
 

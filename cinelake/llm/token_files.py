@@ -36,7 +36,8 @@ READ_IDS = 1_000_000
 
 
 def _store(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(re.sub(r"^file:/*", "/", path))
+    # Spark's names for S3 are not Arrow's.
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/*", "/", path)))
 
 
 def _open(store: pafs.FileSystem, path: str):
