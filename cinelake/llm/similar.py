@@ -77,11 +77,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(joined)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The MinHash values of a set that is not empty."""
-    least = np.full(len(FACTORS), np.iinfo(np.uint64).max)
+def signature(shingles: np.ndarray, length: int = STEPS[-1]) -> np.ndarray:
+    """The first ``length`` MinHash values of a set that is not empty."""
+    least = np.full(length, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 4096):
-        part = shingles[at : at + 4096, None] * FACTORS + OFFSETS
+        part = shingles[at : at + 4096, None] * FACTORS[:length] + OFFSETS[:length]
         least = np.minimum(least, part.min(axis=0))
     return (least >> np.uint64(32)).astype(np.uint32)
 
@@ -231,11 +231,12 @@ def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(x, "<u8") for x in column.to_pylist()]
 
 
-def write_sketches(texts: DataFrame, folder: str, bands: int, rows: int) -> DataFrame:
+def write_sketches(texts: DataFrame, folder: str, bands: int, rows: int, length: int) -> DataFrame:
     """Write and read ``text_id``, ``copies``, ``bands`` and ``signature`` of every distinct value of ``text``.
 
     ``text_id`` is the text's :func:`identity`, ``copies`` the number of rows
-    that have it.  A text without words is in no band.
+    that have it.  A text without words is in no band.  A signature has
+    ``length`` values, at least those of the bands.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +247,7 @@ def write_sketches(texts: DataFrame, folder: str, bands: int, rows: int) -> Data
                     hashes.append([])
                     signatures.append(b"")
                     continue
-                values = signature(shingles)
+                values = signature(shingles, length)
                 of = np.arange(bands, dtype=np.uint64)
                 for part in values[: bands * rows].reshape(bands, rows).T:
                     of = (of ^ (of >> np.uint64(29))) * MIX + part
@@ -292,7 +293,8 @@ def similar_texts(
     have no links.  ``candidates`` is :func:`colliding` or :func:`probable`.
     """
     spark, folder = texts.sparkSession, run_dir(texts.sparkSession, "similar")
-    sketches = write_sketches(texts, folder, bands, rows)
+    # Only probable() compares more values than those that choose the buckets.
+    sketches = write_sketches(texts, folder, bands, rows, STEPS[-1] if candidates is probable else bands * rows)
     groups = connected_components(candidates(sketches))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
