@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 800_000  # in two halves
+CACHED_WORDS = 400_000  # in two halves
 LONGEST_CACHED = 64  # characters; longer words hardly ever repeat
 SLICE_BYTES = 4_000_000
 # A space after white space, or a NUL, which marks the cuts.
