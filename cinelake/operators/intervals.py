@@ -35,10 +35,10 @@ def overlapping(intervals: DataFrame, key: str, start: str, end: str, order: lis
         # The last instant of an interval does not belong to it.
         return df.withColumn("bucket", F.explode(F.sequence(bucket("from"), bucket("to - 1"))))
 
-    kinds = known.select(F.col("kind").alias("at_kind")).distinct()
     held = buckets(known.withColumn("at_kind", F.col("kind"))).alias("a")
     # There are a few dozen kinds at most: twice as long each time.
-    seeking = buckets(known.join(F.broadcast(kinds), F.col("at_kind") >= F.col("kind"))).alias("b")
+    longest = known.agg(F.max("kind").alias("k")).scalar()
+    seeking = buckets(known.withColumn("at_kind", F.explode(F.sequence("kind", longest)))).alias("b")
     met = held.join(seeking, ["key", "at_kind", "bucket"])
     later = F.greatest("a.from", "b.from")
     once = bucket("greatest(a.from, b.from)") == F.col("bucket")  # where the shared time begins
