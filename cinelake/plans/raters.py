@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake import storage, tables
 from cinelake.functions import text as T
-from cinelake.operators import merge, prepare, relational
+from cinelake.operators import history, merge, prepare, relational
 from cinelake.sources import constraints, delimited, files
 from cinelake.sources import tables as versioned
 
@@ -172,6 +173,26 @@ def merge_raters_job(raters_root: str, delivery: DataFrame, spark: SparkSession,
     return versioned.write_version(merged, raters_root)
 
 
+def rater_history_job(
+    spark: SparkSession, history_root: str, delivery: DataFrame, delivered_on: date, raters: DataFrame | None = None
+) -> DataFrame:
+    """Apply delivered users to the history table at ``history_root`` and return its rows.
+
+    ``raters`` starts the history where the table has no version yet.  If source
+    rows conflict, the job fails and the table stays as it was.
+    """
+    started = raters is None or versioned.current_version(spark, history_root) is not None
+    known = versioned.read_current(spark, history_root) if started else history.start_history(raters)
+    versioned.write_version(history.apply_changes(known, delivery, "id_user", delivered_on), history_root)
+    return versioned.read_current(spark, history_root)
+
+
+def keep_rater_history(spark: SparkSession, data_dir: str, delivered_on: date = date(2026, 1, 1)) -> DataFrame:
+    """All versions of the raters after the delivered users, so that old ratings keep the rater data of their time."""
+    root = storage.run_dir(spark, "rater-history")
+    return rater_history_job(spark, root, _delivery(spark, data_dir), delivered_on, _raters(spark, data_dir))
+
+
 # --------------------------------------------------------- reference SQL (DuckDB)
 
 _TRIM = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
@@ -254,6 +275,17 @@ SELECT s.* FROM s
 WHERE s.id_user IS NULL OR NOT EXISTS (SELECT 1 FROM raters t WHERE t.id_user = s.id_user)
 """
 
+KEEP_RATER_HISTORY_SQL = "WITH " + _DELIVERY_CTE + """,
+old AS (SELECT DISTINCT id_user, age, gender, occupation, zip_code FROM raters),
+changed AS (SELECT s.* FROM s JOIN old USING (id_user)
+            WHERE (s.age, s.gender, s.occupation, s.zip_code) IS DISTINCT FROM (old.age, old.gender, old.occupation, old.zip_code))
+SELECT old.*, NULL::DATE AS valid_from, CASE WHEN c.id_user IS NOT NULL THEN DATE '2026-01-01' END AS valid_to, c.id_user IS NULL AS is_current
+FROM old LEFT JOIN changed c ON c.id_user = old.id_user
+UNION ALL
+SELECT s.*, DATE '2026-01-01', NULL, true FROM s
+WHERE id_user IN (SELECT id_user FROM changed) OR id_user IS NOT NULL AND id_user NOT IN (SELECT id_user FROM old)
+"""
+
 _STEPS = {
     "trim": _TRIM,
     "fold_accents": "translate(replace(replace({c}, 'Æ', 'AE'), 'æ', 'ae'), '" + T.FOLD_FROM + "', '" + T.FOLD_TO + "')",
