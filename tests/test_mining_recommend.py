@@ -8,6 +8,8 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from cinelake.plans import recommend as recommend_plans
+from cinelake.tables import GENRES
 from cinelake.operators import mining, recommend
 
 BASKETS = [[10, 20, 30], [10, 20], [10, 30], [10, 20, 40]]
@@ -122,3 +124,11 @@ def test_wide_ids_are_reindexed(spark):
     assert len(got) == len(narrow)
     top = recommend.recommend_unrated(fm, wide, 5).collect()
     assert top and all(r.id_movie > (1 << 41) and r.id_user > (1 << 40) for r in top)
+
+
+def test_genre_baskets_keep_one_number_for_each_rater(spark):
+    films = spark.createDataFrame([(i, *(int(g in has) for g in GENRES)) for i, has in {1: ["war", "comedy"], 2: ["drama"], 3: []}.items()], ["id_movie", *GENRES])
+    rated = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 3), (3, 2), (None, 1), (4, None), (4, 99)], "id_user long, id_movie long")
+    found = recommend_plans.genre_baskets(rated, films)
+    assert {r["id_user"]: r["items"] for r in found.collect()} == {1: ["comedy", "drama", "war"], 3: ["drama"]}
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
