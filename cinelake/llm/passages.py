@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.components import connected_components
 from cinelake.llm.phrases import WORD_BYTES, words
 from cinelake.llm.similar import MIX, colliding, identity, similar_texts, word_hashes
-from cinelake.storage import discard, released_shuffles, run_dir
+from cinelake.storage import discard, released_shuffles, run_dir, small_batches
 
 LEAST_WORDS = 50
 BANDS, ROWS = 12, 2  # a pair at the threshold misses all bands with a probability of (1 - 0.8**2)**12, or 5 in a million
@@ -242,7 +242,7 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     out.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "passages")
-    with released_shuffles(spark):
+    with released_shuffles(spark), small_batches(spark):
         similar_lines(docs, key, text, least_words).write.parquet(f"{folder}/lines")
         shared_runs(docs, key, text, least_words).write.parquet(f"{folder}/runs")
     lines, runs = (spark.read.parquet(f"{folder}/{name}") for name in ("lines", "runs"))

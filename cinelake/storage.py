@@ -15,7 +15,7 @@ import gc
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,20 +66,32 @@ def discard(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def released_shuffles(spark: SparkSession) -> Iterator[None]:
+def _with_setting(spark: SparkSession, name: str, value: str, default: str) -> Iterator[None]:
+    before = spark.conf.get(name, default)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark delete the shuffle files of each write as soon as it is done.
 
     For jobs of many steps that write and reread their state: otherwise the
     files of all steps stay on the executors' disks until memory runs short on
     the driver.
     """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return _with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true", "false")
+
+
+def small_batches(spark: SparkSession, rows: int = 1_000) -> AbstractContextManager[None]:
+    """Have Spark hand Python functions at most ``rows`` rows at once.
+
+    For jobs that read whole texts in Python: a batch is held several times,
+    by Spark, as it arrives and as what is made of it.
+    """
+    return _with_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows), "10000")
 
 
 def free_unused(spark: SparkSession) -> None:
